@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwind.operators import analytics as A
+from sunwind.operators.bootstrap import solar_hour_bootstrap_band as bootstrap_band
 from sunwind.operators.gold import calendar_columns as calendar_of_dt
 from sunwind.operators.gold import solar_scores, to_gold, wind_scores
 from sunwind.sources.tables import read_table
@@ -28,12 +29,15 @@ def gold_of(spark: SparkSession, lake_dir: str) -> DataFrame:
 # Gold rows of the observations table in DuckDB: UTC calendar columns and
 # both scores (7 to 18 o'clock, 0.8 * temp - 0.2 * clouds, 10 * wind speed,
 # two decimals); ``+ 0e0`` turns a rounded -0.0 into 0.0 as Spark does.
-GOLD_SQL = """
+def gold_sql(source: str = "observations") -> str:
+    """CTEs ``cal`` and ``gold`` over any relation with the eight observation columns."""
+    return f"""
 WITH cal AS (
   SELECT *, CAST(observed_at AS DATE) AS day,
          CAST(hour(observed_at) AS INTEGER) AS hour,
          CAST(month(observed_at) AS INTEGER) AS month
-  FROM (SELECT *, make_timestamp(dt * 1000000) AS observed_at FROM observations)
+  FROM (SELECT dt, lat, lon, temp, humidity, wind_speed, clouds, site,
+               make_timestamp(dt * 1000000) AS observed_at FROM {source})
 ), gold AS (
   SELECT dt, lat, lon, temp, humidity, wind_speed, clouds, site, observed_at, day, hour, month,
          CASE WHEN hour BETWEEN 7 AND 18 THEN round(8e-1 * temp - 2e-1 * clouds, 2) + 0e0
@@ -44,6 +48,25 @@ WITH cal AS (
 """
 
 
+GOLD_SQL = gold_sql("observations")
+
+
+def daily_sql(gold_ctes: str) -> str:
+    """``gold_ctes`` plus a ``daily`` CTE of mean scores per site and day."""
+    return gold_ctes + f""", daily AS (
+  SELECT site, day, {_mean_sql('solar_score')} AS mean_solar, {_mean_sql('wind_score')} AS mean_wind
+  FROM gold WHERE day IS NOT NULL AND site IS NOT NULL GROUP BY site, day)
+"""
+
+
+TOP_DAYS_SELECT = """
+SELECT site, rank, day, mean_solar, mean_wind FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY mean_solar DESC NULLS LAST, day)
+                 AS INTEGER) AS rank
+  FROM daily) WHERE rank <= 3
+"""
+
+
 def _mean_sql(x: str) -> str:
     return f"sum(CAST(round({x} * 100) AS BIGINT)) / (100e0 * count({x}))"
 
@@ -150,10 +173,7 @@ def daily_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     return A.daily_scores(gold_of(spark, lake_dir))
 
 
-DAILY_SQL = GOLD_SQL + f""", daily AS (
-  SELECT site, day, {_mean_sql('solar_score')} AS mean_solar, {_mean_sql('wind_score')} AS mean_wind
-  FROM gold WHERE day IS NOT NULL AND site IS NOT NULL GROUP BY site, day)
-"""
+DAILY_SQL = daily_sql(GOLD_SQL)
 DAILY_SCORES_SQL = DAILY_SQL + "SELECT * FROM daily"
 
 
@@ -267,12 +287,7 @@ def top_solar_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     return A.top_solar_days(A.daily_scores(gold_of(spark, lake_dir)), 3)
 
 
-TOP_SOLAR_DAYS_SQL = DAILY_SQL + """
-SELECT site, rank, day, mean_solar, mean_wind FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY mean_solar DESC NULLS LAST, day)
-                 AS INTEGER) AS rank
-  FROM daily) WHERE rank <= 3
-"""
+TOP_SOLAR_DAYS_SQL = DAILY_SQL + TOP_DAYS_SELECT
 
 
 def calmest_day(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -302,3 +317,8 @@ EXTREME_DAYS_SQL = DAILY_SQL + " UNION ALL ".join(
     for m, c in (("solar", "mean_solar"), ("wind", "mean_wind"))
     for e, d in (("best", "DESC"), ("worst", "ASC"))
 )
+
+
+def solar_hour_bootstrap_band(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hourly daylight solar mean per site with a 1,000-resample bootstrapped 95% band."""
+    return bootstrap_band(gold_of(spark, lake_dir))

@@ -36,6 +36,21 @@ def run_sql(lake_dir: str, sql: str, names: Iterable[str]) -> pd.DataFrame:
         con.close()
 
 
+def _utc_pandas(df: DataFrame) -> pd.DataFrame:
+    """Rows as pandas, zoned timestamps shown as UTC wall-clock time."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    cols = [
+        F.to_utc_timestamp(F.col(f.name), zone).alias(f.name)
+        if isinstance(f.dataType, TimestampType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols).toPandas()
+
+
 def _normalise(value):
     if value is None:
         return None
@@ -100,7 +115,7 @@ def assert_same_rows(
     columns: list[str] | None = None,
 ) -> None:
     """Assert both results hold the same multiset of rows (floats compared with tolerance)."""
-    actual_pdf = actual.toPandas() if isinstance(actual, DataFrame) else actual
+    actual_pdf = _utc_pandas(actual) if isinstance(actual, DataFrame) else actual
     cols = columns or list(actual_pdf.columns)
     assert list(expected.columns) == list(actual_pdf.columns) or columns, (
         f"columns differ: {list(actual_pdf.columns)} vs {list(expected.columns)}"
