@@ -3,8 +3,9 @@
 The plan (which file per site) is computed with Spark from the landing
 listing, the site registry and the history log.  Only the chosen paths,
 at most one per registry site, reach the driver; their lines are then read
-and appended to history in one distributed write, and the copies are
-appended to the history log so that a rerun skips them.
+and written to history in one distributed write that replaces only those
+files' folders, and the copies are appended to the history log so that a
+rerun skips them.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ def copy_lines(
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
+    # Dynamic overwrite replaces only the folders of this run's files, so a
+    # rerun after a failure between copying and logging rewrites the same
+    # copy instead of adding a second one.
     (
-        lines.write.mode("append")
+        lines.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy("site", "archive_name")
         .text(history_root)

@@ -95,3 +95,14 @@ def test_gold_unified_fails_on_corrupt_stream(spark, scratch):
 
 def test_processed_schema_is_twelve_columns():
     assert len(PROCESSED_SCHEMA.fields) == 12
+
+
+def test_command_line_refresh(spark, lake, scratch):
+    from sunwind.cli import _parser, run
+
+    _history(spark, lake, f"{scratch}/history")
+    args = _parser().parse_args(["refresh", "--history", f"{scratch}/history", "--refined",
+                                 f"{scratch}/refined", "--gold", f"{scratch}/gold", "--csv",
+                                 f"{scratch}/csv"])
+    run(args, spark)
+    assert spark.read.parquet(f"{scratch}/gold").count() == spark.read.parquet(f"{scratch}/refined").count()
