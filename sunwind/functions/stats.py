@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 
 def exact_mean(x: Column, digits: int = 2) -> Column:
-    """Mean of non-null values with ``digits`` decimals; null when there is none."""
+    """Mean of non-null values with ``digits`` decimals; null when there is none.
+
+    A value with ``digits`` decimals times ``10**digits`` lies within
+    floating-point error of an integer, never near a half, so
+    ``floor(v + 0.5)`` recovers that integer exactly (and is cheaper than a
+    decimal ``round``).
+    """
     scale = 10**digits
-    total = F.sum(F.round(x * F.lit(scale)).cast("long"))
+    total = F.sum(F.floor(x * F.lit(float(scale)) + F.lit(0.5)))
     return F.try_divide(total, F.count(x) * F.lit(float(scale)))
 
 

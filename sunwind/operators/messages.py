@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwind.functions.convert import CONVERTERS
-from sunwind.operators.normalize import is_blank, is_json_object
+from sunwind.operators.normalize import is_blank, is_json_object, with_parsed
 from sunwind.schemas import FIELD_MAP, MEASUREMENT_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 
 
@@ -26,10 +26,17 @@ def _nested(data: Column, path: str) -> Column:
     return leaf
 
 
-def decoded_columns(value: Column) -> dict[str, Column]:
-    """The eight observation columns of a message value (bytes or text)."""
+PAYLOAD = "_payload"
+
+
+def parse_payload(value: Column) -> Column:
+    """The payload struct of a message value (bytes or text); null unless it is a JSON object."""
     text = value.cast("string")
-    payload = F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
+    return F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
+
+
+def decoded_columns(payload: Column) -> dict[str, Column]:
+    """The eight observation columns of a parsed payload."""
     nested = payload.getField("_airbyte_data")
     out = {}
     for name, path in FIELD_MAP.items():
@@ -43,8 +50,9 @@ def decode_messages(
     messages: DataFrame, value: str = "value", keep: Sequence[str] = ("msg_id",)
 ) -> DataFrame:
     """``keep`` columns plus the decoded observation, one row per message."""
-    cols = decoded_columns(F.col(value))
-    return messages.select(*keep, *[cols[c].alias(c) for c in OBSERVATION_COLUMNS])
+    parsed = with_parsed(messages, parse_payload(F.col(value)), PAYLOAD)
+    cols = decoded_columns(F.col(PAYLOAD))
+    return parsed.select(*keep, *[cols[c].alias(c) for c in OBSERVATION_COLUMNS])
 
 
 def undecodable_reason(value: Column) -> Column:
@@ -61,11 +69,12 @@ def undecodable_reason(value: Column) -> Column:
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose decoded observation is entirely null, with the reason."""
-    cols = decoded_columns(F.col("value"))
+    parsed = with_parsed(messages, parse_payload(F.col("value")), PAYLOAD)
+    cols = decoded_columns(F.col(PAYLOAD))
     all_null = F.lit(True)
     for c in OBSERVATION_COLUMNS:
         all_null = all_null & cols[c].isNull()
-    return messages.where(all_null).select(
+    return parsed.where(all_null).select(
         "msg_id", "topic", "topic_partition", "msg_offset",
         undecodable_reason(F.col("value")).alias("reason"),
     )

@@ -57,13 +57,24 @@ def non_blank(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.where(~is_blank(F.col(body)))
 
 
+PARSED = "_envelope"
+
+
+def with_parsed(df: DataFrame, parsed: Column, name: str = PARSED) -> DataFrame:
+    """Add the parsed payload as its own column.
+
+    Fields are then read from that column in a later projection.  Spark
+    keeps the parse in its own projection when it is referenced several
+    times, so each body is parsed once instead of once per field.
+    """
+    return df.withColumn(name, parsed)
+
+
 def flatten_envelope(lines: DataFrame, key: str = "line_id", body: str = "body") -> DataFrame:
     """``key`` and the seven envelope leaves as text, for every non-blank line."""
-    env = parse_envelope(F.col(body))
-    leaves = leaves_of(env)
-    return non_blank(lines, body).select(
-        key, *[leaves[c].alias(c) for c in MEASUREMENT_COLUMNS]
-    )
+    parsed = with_parsed(non_blank(lines, body), parse_envelope(F.col(body)))
+    leaves = leaves_of(F.col(PARSED))
+    return parsed.select(key, *[leaves[c].alias(c) for c in MEASUREMENT_COLUMNS])
 
 
 def cast_measurements(flat: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -90,9 +101,9 @@ def tag_site(lines: DataFrame, site: str | Column | None = None, path: str = "fi
 
 def refine_lines(lines: DataFrame, body: str = "value", site: str = "site") -> DataFrame:
     """Typed observations, one per non-blank line; lines that are not objects give null measurements."""
-    env = parse_envelope(F.col(body))
-    typed = convert_leaves(leaves_of(env))
-    return non_blank(lines, body).select(
+    parsed = with_parsed(non_blank(lines, body), parse_envelope(F.col(body)))
+    typed = convert_leaves(leaves_of(F.col(PARSED)))
+    return parsed.select(
         *[typed[c].alias(c) for c in MEASUREMENT_COLUMNS], F.col(site).cast("string").alias("site")
     )
 

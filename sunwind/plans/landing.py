@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunwind.functions.convert import DECIMAL_NUMBER
 from sunwind.operators import normalize as N
+from sunwind.session import spread
 from sunwind.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return read_table(spark, lake_dir, "weather_lines")
+    return spread(read_table(spark, lake_dir, "weather_lines"))
 
 
 def flatten_envelope(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,3 +24,17 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
     return f"{shared_folder(spark)}/sunwind/{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's default parallelism when the scan yields fewer splits.
+
+    Parsing JSON costs far more than reading it, and a small table stored in
+    one file arrives as one split, so one task would do all the parsing.
+    A large input already has more splits than cores and is returned as it
+    is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -98,3 +98,22 @@ def test_no_python_in_scoring_plan(spark):
     plan = to_gold(_obs(spark, GOLDEN))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in plan
+
+
+def test_fast_rounding_equals_spark_round(spark):
+    import random
+
+    from sunwind.functions.scores import round_half_away
+
+    rnd = random.Random(3)
+    values = [rnd.uniform(-1000, 1000) for _ in range(20000)]
+    values += [k / 1000 for k in range(-20000, 20001, 5)]  # decimal ties such as 1.005
+    values += [0.8 * t / 100 - 0.2 * c for t in range(-4000, 5000, 7) for c in (0, 37, 100)]
+    values += [-0.004, -0.005, 0.005, 1e13 + 0.125, -1e15, 2.675, -2.675, 1.0e-9, -1.0e-9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for digits in (0, 1, 2, 3):
+        bad = df.where(~round_half_away(F.col("x"), digits).eqNullSafe(F.round(F.col("x"), digits)))
+        assert bad.count() == 0, bad.limit(5).collect()
+    specials = spark.createDataFrame([(None,), (float("nan"),), (float("inf"),)], "x double")
+    got = [r[0] for r in specials.select(round_half_away(F.col("x"), 2)).collect()]
+    assert got[0] is None and got[1] != got[1] and got[2] == float("inf")
