@@ -122,15 +122,32 @@ def unparseable_lines(lines: DataFrame, body: str = "body") -> DataFrame:
 # --- stacking, completeness and de-duplication -----------------------------------
 
 
+def stack_by_name(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Union many DataFrames by column name, duplicates kept.
+
+    The unions form a balanced tree, so each input is analysed through
+    log2(n) unions rather than n, which keeps plans of hundreds of inputs
+    quick to build.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to stack")
+    while len(frames) > 1:
+        paired = []
+        for i in range(0, len(frames) - 1, 2):
+            paired.append(frames[i].unionByName(frames[i + 1], allowMissingColumns=allow_missing))
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]
+
+
 def union_sites(feeds: Iterable[DataFrame]) -> DataFrame:
     """Stack per-site feeds by column name, duplicates kept."""
-    feeds = list(feeds)
+    feeds = [feed.select(*OBSERVATION_COLUMNS) for feed in feeds]
     if not feeds:
         raise ValueError("union_sites needs at least one input")
-    out = feeds[0].select(*OBSERVATION_COLUMNS)
-    for feed in feeds[1:]:
-        out = out.unionByName(feed.select(*OBSERVATION_COLUMNS))
-    return out
+    return stack_by_name(feeds)
 
 
 def union_batch_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:

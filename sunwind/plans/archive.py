@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwind.operators.listing import archive_plan
+from sunwind.operators.normalize import stack_by_name
 from sunwind.schemas import ARCHIVE_LOG_SCHEMA
 
 ARCHIVED_COLUMNS = ["site", "source_path", "source_mtime", "archive_name", "archive_path"]
@@ -37,9 +38,7 @@ def copy_lines(
         )
     if not parts:
         return
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
+    lines = stack_by_name(parts)
     # Dynamic overwrite replaces only the folders of this run's files, so a
     # rerun after a failure between copying and logging rewrites the same
     # copy instead of adding a second one.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwind.operators import analytics as A
+from sunwind.operators.normalize import stack_by_name
 from sunwind.sources.files import scan_csv_tree
 
 QUESTIONS = (
@@ -53,10 +54,7 @@ def answer(gold: DataFrame) -> DataFrame:
         ),
         _long(A.calmest_day(daily), "calmest_day", F.col("day"), "mean_wind"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_by_name(parts)
 
 
 def answer_business_questions(spark: SparkSession, csv_root: str) -> DataFrame:

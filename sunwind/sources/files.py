@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sunwind.operators.normalize import stack_by_name
 from sunwind.schemas import GOLD_SCHEMA, OBSERVATION_SCHEMA, PROCESSED_SCHEMA
 
 # How the gold CSV export writes times and dates.
@@ -124,10 +125,7 @@ def concat_exports(
         parts.append(part.select(*wanted))
     if not parts:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_by_name(parts)
 
 
 def group_by_header(spark: SparkSession, root: str) -> dict[str, list[str]]:
