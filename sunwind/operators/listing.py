@@ -78,10 +78,14 @@ def latest_file(files: DataFrame) -> DataFrame:
 
 
 def archived_match(files: DataFrame, archived: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of objects with history copies of the same path and modification second."""
+    """Semi or anti join of objects with history copies of the same path and modification second.
+
+    Repeated copies need no de-duplication first: they cannot change a semi
+    or anti join.
+    """
     copies = archived.select(
         F.col("source_path").alias("_src"), F.col("source_mtime").alias("_mtime")
-    ).distinct()
+    )
     cond = (F.col("path") == F.col("_src")) & (
         F.unix_seconds(F.col("modified_at")) == F.col("_mtime")
     )

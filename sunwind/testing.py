@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run in DuckDB.
+"""Helpers to compare a Spark result with SQL run in DuckDB over the same tables.
 
 Used by the test suite.  DuckDB is imported lazily, so the library itself
 does not depend on it.

@@ -1,4 +1,4 @@
-"""Analyses against their reference SQL in DuckDB, and the ranking tie rules."""
+"""Analyses against the same answers stated in DuckDB SQL, and the ranking tie rules."""
 
 import datetime as dt
 
@@ -39,7 +39,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("name,sql", PAIRS)
 @pytest.mark.parametrize("which", ["lake", "lake_odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_duckdb_sql(spark, request, which, name, sql):
     lake_dir = request.getfixturevalue(which)
     got = getattr(Q, name)(spark, lake_dir)
     want = run_sql(lake_dir, getattr(Q, sql), LAKE_TABLES)

@@ -25,7 +25,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("module,name,sql", PAIRS)
 @pytest.mark.parametrize("which", ["lake", "lake_odd"])
-def test_matches_reference_sql(spark, request, which, module, name, sql):
+def test_matches_duckdb_sql(spark, request, which, module, name, sql):
     lake_dir = request.getfixturevalue(which)
     got = getattr(module, name)(spark, lake_dir)
     want = run_sql(lake_dir, getattr(module, sql), LAKE_TABLES)

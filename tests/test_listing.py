@@ -48,7 +48,7 @@ def test_latest_file_ties_to_smallest_path(spark):
     assert latest == {"south": "landing/south/a.jsonl.gz", "north": "landing/north/c.jsonl.gz"}
 
 
-def test_listing_queries_match_reference_sql(spark, lake_odd):
+def test_listing_queries_match_duckdb_sql(spark, lake_odd):
     for name in ["list_landed_files", "latest_file", "archive_name", "unarchived_files"]:
         got = getattr(R, name)(spark, lake_odd)
         want = run_sql(lake_odd, getattr(R, name.upper() + "_SQL"), LAKE_TABLES)
