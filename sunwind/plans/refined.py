@@ -60,7 +60,7 @@ def list_landed_files(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 LIST_LANDED_FILES_SQL = """
-SELECT r.site, l.path, l.modified_at FROM landed_files l
+SELECT r.site, l.path, timezone('UTC', l.modified_at) AS modified_at FROM landed_files l
 JOIN site_registry r ON starts_with(l.path, r.landing_prefix)
 WHERE NOT ends_with(l.path, '/')
 """
@@ -71,7 +71,7 @@ def latest_file(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 LATEST_FILE_SQL = """
-SELECT site, path, modified_at FROM (
+SELECT site, path, timezone('UTC', modified_at) AS modified_at FROM (
   SELECT r.site, l.path, l.modified_at,
          row_number() OVER (PARTITION BY r.site ORDER BY l.modified_at DESC, l.path) AS rn
   FROM landed_files l JOIN site_registry r ON starts_with(l.path, r.landing_prefix)
@@ -96,7 +96,7 @@ def unarchived_files(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 UNARCHIVED_FILES_SQL = """
-SELECT site, path, modified_at FROM landed_files l
+SELECT site, path, timezone('UTC', modified_at) AS modified_at FROM landed_files l
 WHERE NOT ends_with(path, '/') AND NOT EXISTS (
   SELECT 1 FROM archived_files a
   WHERE a.source_path = l.path AND a.source_mtime = epoch(l.modified_at))
