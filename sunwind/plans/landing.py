@@ -57,15 +57,15 @@ FLATTEN_ENVELOPE_SQL = (
 )
 
 
-def _double_sql(x: str) -> str:
+def double_sql(x: str) -> str:
     return (
         f"CASE WHEN regexp_matches(trim({x}), '{DECIMAL_NUMBER}') "
         f"THEN TRY_CAST(trim({x}) AS DOUBLE) END"
     )
 
 
-def _integral_sql(x: str, target: str) -> str:
-    return f"TRY_CAST(trunc({_double_sql(x)}) AS {target})"
+def integral_sql(x: str, target: str) -> str:
+    return f"TRY_CAST(trunc({double_sql(x)}) AS {target})"
 
 
 _TARGETS = {"dt": "BIGINT", "humidity": "INTEGER", "clouds": "INTEGER"}
@@ -73,7 +73,7 @@ _TARGETS = {"dt": "BIGINT", "humidity": "INTEGER", "clouds": "INTEGER"}
 CAST_MEASUREMENTS_SQL = (
     "SELECT line_id, "
     + ", ".join(
-        (_integral_sql(c, _TARGETS[c]) if c in _TARGETS else _double_sql(c)) + f" AS {c}"
+        (integral_sql(c, _TARGETS[c]) if c in _TARGETS else double_sql(c)) + f" AS {c}"
         for c in _LEAF_PATHS
     )
     + f" FROM ({FLATTEN_ENVELOPE_SQL})"
