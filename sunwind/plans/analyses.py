@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunwind.operators import analytics as A
 from sunwind.operators.bootstrap import solar_hour_bootstrap_band as bootstrap_band
+from sunwind.operators.coverage import site_coverage as coverage_of
 from sunwind.operators.gold import calendar_columns as calendar_of_dt
 from sunwind.operators.gold import solar_scores, to_gold, wind_scores
 from sunwind.sources.tables import read_table
@@ -322,3 +323,27 @@ EXTREME_DAYS_SQL = DAILY_SQL + " UNION ALL ".join(
 def solar_hour_bootstrap_band(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Hourly daylight solar mean per site with a 1,000-resample bootstrapped 95% band."""
     return bootstrap_band(gold_of(spark, lake_dir))
+
+
+def site_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per registry site: readings, UTC days covered, readings without a time, first and last day."""
+    return coverage_of(
+        read_table(spark, lake_dir, "observations"), read_table(spark, lake_dir, "site_registry")
+    )
+
+
+SITE_COVERAGE_SQL = """
+WITH d AS (
+  SELECT site, CAST(make_timestamp(dt * 1000000) AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE dt IS NULL) AS no_time
+  FROM observations GROUP BY 1, 2
+), s AS (
+  SELECT site, sum(n) AS readings, count(day) AS days, sum(no_time) AS no_time,
+         min(day) AS first_day, max(day) AS last_day
+  FROM d GROUP BY site
+)
+SELECT r.site, r.zone, CAST(coalesce(s.readings, 0) AS BIGINT) AS readings,
+       CAST(coalesce(s.days, 0) AS BIGINT) AS days,
+       CAST(coalesce(s.no_time, 0) AS BIGINT) AS readings_without_time, s.first_day, s.last_day
+FROM site_registry r LEFT JOIN s ON r.site = s.site
+"""

@@ -34,6 +34,7 @@ PAIRS = [
     ("top_solar_days", "TOP_SOLAR_DAYS_SQL"),
     ("calmest_day", "CALMEST_DAY_SQL"),
     ("extreme_days", "EXTREME_DAYS_SQL"),
+    ("site_coverage", "SITE_COVERAGE_SQL"),
 ]
 
 
@@ -104,3 +105,10 @@ def test_analysis_reads_only_needed_columns(spark, lake):
     plan = Q.wind_by_day(spark, lake)._jdf.queryExecution().executedPlan().toString()
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "temp" not in read_schema and "humidity" not in read_schema
+
+
+def test_silent_sites_are_listed(spark, lake):
+    cov = Q.site_coverage(spark, lake)
+    registry = spark.read.parquet(f"{lake}/site_registry.parquet").count()
+    assert cov.count() == registry
+    assert cov.where("readings = 0 AND first_day IS NULL").count() >= 1
