@@ -51,16 +51,19 @@ def score_gold(
     csv_path: str | None = None,
     rules: ScoreRules = DEFAULT_RULES,
     zone: str = DEFAULT_ZONE,
+    csv_single_file: bool = True,
 ) -> DataFrame:
-    """Score the refined table into gold: site-partitioned Parquet plus one CSV export.
+    """Score the refined table into gold: site-partitioned Parquet plus a CSV export.
 
     The CSV is exported from the written gold table, so scoring runs once.
+    One CSV file is written by one task; with ``csv_single_file=False`` the
+    export is written in parallel as one part file per task instead.
     """
     gold = to_gold(scan_parquet(spark, refined_path, OBSERVATION_SCHEMA), zone, rules)
     sink_partitioned(gold, gold_path, ("site",))
     written = scan_stream_output(spark, gold_path, GOLD_SCHEMA)
     if csv_path is not None:
-        sink_csv(written, csv_path, single_file=True)
+        sink_csv(written, csv_path, single_file=csv_single_file)
     return written
 
 
@@ -71,13 +74,15 @@ def refresh_batch(
     gold_path: str,
     csv_path: str | None = None,
     rules: ScoreRules = DEFAULT_RULES,
+    csv_single_file: bool = True,
 ) -> DataFrame:
     """The daily refresh: refine history, then score it; scoring starts only after refining succeeded.
 
     A failure while refining raises before any gold table is touched.
     """
     refine_history(spark, history_root, refined_path)
-    return score_gold(spark, refined_path, gold_path, csv_path, rules)
+    return score_gold(spark, refined_path, gold_path, csv_path, rules,
+                      csv_single_file=csv_single_file)
 
 
 def unify(batch: DataFrame, stream: DataFrame, dedupe_readings: bool = False,
