@@ -58,12 +58,13 @@ def decode_messages(
 def undecodable_reason(value: Column) -> Column:
     """Why a value decodes to nothing: null, empty, malformed, not_object or no_fields."""
     text = value.cast("string")
+    starts_as_object = text.rlike(r"^\s*\{")
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(is_blank(text), F.lit("empty"))
-        .when(F.try_parse_json(text).isNull(), F.lit("malformed"))
-        .when(~is_json_object(text), F.lit("not_object"))
-        .otherwise(F.lit("no_fields"))
+        .when(is_json_object(text), F.lit("no_fields"))
+        .when(F.try_parse_json(text).isNull() | starts_as_object, F.lit("malformed"))
+        .otherwise(F.lit("not_object"))
     )
 
 

@@ -27,8 +27,13 @@ def is_blank(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object and nothing after it.
+
+    ``json_object_keys`` reads the outermost object and fails on truncated
+    text or a bare value; the closing brace must also end the text, so a
+    complete object followed by other text does not count.
+    """
+    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
 
 
 def parse_envelope(body: Column) -> Column:

@@ -67,13 +67,14 @@ def test_message_dirt(spark):
 
 def test_undecodable_reasons(spark):
     # Made-up payloads for the test.
-    values = [None, "  ", "{bad", "42", '{"other": 1}', FLAT]
+    values = [None, "  ", "{bad", "42", '{"other": 1}', FLAT, '{"dt": 1} trailing', "[1, 2]"]
     df = spark.createDataFrame(
         [(i, "t", 0, i, v) for i, v in enumerate(values)],
         "msg_id long, topic string, topic_partition int, msg_offset long, value string",
     ).withColumn("value", F.col("value").cast("binary"))
     got = {r["msg_id"]: r["reason"] for r in M.undecodable_messages(df).collect()}
-    assert got == {0: "null", 1: "empty", 2: "malformed", 3: "not_object", 4: "no_fields"}
+    assert got == {0: "null", 1: "empty", 2: "malformed", 3: "not_object", 4: "no_fields",
+                   6: "malformed", 7: "not_object"}
 
 
 @pytest.mark.parametrize("shape", ["flat", "nested"])
@@ -91,15 +92,18 @@ def test_lines_quarantine_and_refine(spark):
             (2, "history/south/f.jsonl.gz", '{"_airbyte_data":{"dt":1,"coord":{"lat'),
             (3, "history/ñandú/g.jsonl.gz", '{"_airbyte_data":{"dt":"5","main":{"humidity":60.9}}}'),
             (4, "history/south/f.jsonl.gz", "7"),
+            (5, "history/south/f.jsonl.gz", '{"_airbyte_data":{"dt":9}} trailing'),
         ],
         "line_id long, file_path string, body string",
     ).withColumn("line_no", F.col("line_id").cast("int"))
     tagged = N.tag_site(lines)
-    assert [r["site"] for r in tagged.orderBy("line_id").collect()] == ["south", "south", "ñandú", "south"]
+    assert [r["site"] for r in tagged.orderBy("line_id").collect()] == [
+        "south", "south", "ñandú", "south", "south"]
     reasons = {r["line_id"]: r["reason"] for r in N.unparseable_lines(tagged).collect()}
-    assert reasons == {1: "empty", 2: "malformed", 4: "malformed"}
+    assert reasons == {1: "empty", 2: "malformed", 4: "malformed", 5: "malformed"}
     refined = N.refine_lines(tagged, body="body").orderBy("site").collect()
-    assert len(refined) == 3
+    assert len(refined) == 4
+    assert all(r["dt"] is None for r in refined if r["site"] == "south")
     ok = [r for r in refined if r["site"] == "ñandú"][0]
     assert (ok["dt"], ok["humidity"], ok["clouds"]) == (5, 60, None)
 
