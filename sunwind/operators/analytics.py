@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunwind.config import DEFAULT_RULES, FALLBACK_ZONE, ScoreRules
 from sunwind.functions.calendar import calendar_of, wall_clock
-from sunwind.functions.scores import solar_score
+from sunwind.functions.scores import is_daylight, solar_score
 from sunwind.functions.stats import ci_half_width, exact_mean, ols_slope, pair_count, pearson
 
 # --- filters and projections -------------------------------------------------
@@ -155,13 +155,26 @@ def local_hour_profile(
     """Hourly daylight solar profile per site, with hour and daylight taken in the site's own zone.
 
     The registry is a fixed list of sites; it is joined on ``site`` and
-    Spark broadcasts it from its measured size.
+    Spark broadcasts it from its measured size.  The local hour costs a zone
+    conversion per row, so no row filter refers to it (a filter would be
+    pushed below the projection and repeat the conversion).  Instead the
+    aggregates take only daylight scores, and hours without any, the night
+    hours among them, are dropped after aggregating.
     """
     local = with_local_calendar(observations.where(F.col("dt").isNotNull()), registry)
-    scored = local.withColumn(
-        "solar_score", solar_score(F.col("hour"), F.col("temp"), F.col("clouds"), rules)
+    hour = F.col("hour")
+    score = solar_score(hour, F.col("temp"), F.col("clouds"), rules)
+    daylight_score = F.when(is_daylight(hour, rules), score)
+    profile = (
+        local.select("site", "hour", daylight_score.alias("solar_score"))
+        .groupBy("site", "hour")
+        .agg(
+            F.count("solar_score").alias("n"),
+            exact_mean(F.col("solar_score"), rules.digits).alias("mean_solar"),
+            ci_half_width(F.col("solar_score")).alias("ci_half_width"),
+        )
     )
-    return _hourly_profile(_daylight_scored(scored, rules), ["site", "hour"], rules.digits, True)
+    return profile.where(F.col("n") > 0)
 
 
 def with_local_calendar(df: DataFrame, registry: DataFrame) -> DataFrame:
