@@ -66,13 +66,16 @@ PARSED = "_envelope"
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str = PARSED) -> DataFrame:
-    """Add the parsed payload as its own column.
-
-    Fields are then read from that column in a later projection.  Spark
-    keeps the parse in its own projection when it is referenced several
-    times, so each body is parsed once instead of once per field.
+    """Add the parsed payload as its own column, computed once per row.
+
+    Fields read from that column in later projections would otherwise be
+    inlined back into one parse per field, and any filter on them pushed
+    below the parse with another copy of it.  The payload is therefore
+    produced by a generator (``explode`` of a one-element array, so exactly
+    one output row per input row, a null payload included): Spark keeps
+    filters on a generator's output above it, so each body is parsed once.
     """
-    return df.withColumn(name, parsed)
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
 def flatten_envelope(lines: DataFrame, key: str = "line_id", body: str = "body") -> DataFrame:

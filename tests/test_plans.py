@@ -62,3 +62,15 @@ def test_partitioned_write_is_rebalanced(spark, lake):
     gold = Q.gold_of(spark, lake).hint("rebalance", "site")
     assert "REBALANCE_PARTITIONS_BY_COL" in gold._jdf.queryExecution().optimizedPlan().toString() \
         or "RebalancePartitions" in gold._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_payload_is_parsed_once(spark, lake):
+    from sunwind.plans import landing as L
+
+    for df in (T.decode_messages(spark, lake), T.undecodable_messages(spark, lake),
+               T.batch_stream_overlap(spark, lake), L.cast_measurements(spark, lake)):
+        assert _plan(df).count("from_json(") == 1
+
+
+def test_local_zone_is_converted_once_per_row(spark, lake):
+    assert _plan(Q.solar_by_local_hour(spark, lake)).count("convert_timezone(") == 1
