@@ -98,54 +98,63 @@ def wind_by_day(gold: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
-def _daylight_scored(gold: DataFrame, rules: ScoreRules) -> DataFrame:
-    return filter_daylight(gold, rules.daylight_first, rules.daylight_last).where(
-        F.col("solar_score").isNotNull()
-    )
+def _daylight(rules: ScoreRules):
+    return is_daylight(F.col("hour"), rules)
+
 
+def _profile(gold: DataFrame, keys: list[str], rules: ScoreRules, band: bool) -> DataFrame:
+    """Count and exact mean (and band) of daylight solar scores per ``keys``.
 
-def _hourly_profile(daylight: DataFrame, keys: list[str], digits: int, band: bool) -> DataFrame:
+    No row filter refers to the hour: a filter would be pushed below the
+    projection that derives it and repeat the derivation.  The aggregates
+    take only daylight scores instead, and groups without any are dropped
+    after aggregating, which keeps exactly the groups a daylight filter
+    would.
+    """
+    score = F.when(_daylight(rules), F.col("solar_score"))
     aggs = [
-        F.count("solar_score").alias("n"),
-        exact_mean(F.col("solar_score"), digits).alias("mean_solar"),
+        F.count(F.col("_day_score")).alias("n"),
+        exact_mean(F.col("_day_score"), rules.digits).alias("mean_solar"),
     ]
     if band:
-        aggs.append(ci_half_width(F.col("solar_score")).alias("ci_half_width"))
-    return daylight.groupBy(*keys).agg(*aggs)
+        aggs.append(ci_half_width(F.col("_day_score")).alias("ci_half_width"))
+    return (
+        gold.select(*keys, score.alias("_day_score"))
+        .groupBy(*keys)
+        .agg(*aggs)
+        .where(F.col("n") > 0)
+    )
 
 
 def solar_by_hour(gold: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
     """Mean daylight solar score per site and hour, with count and a normal 95% band."""
-    return _hourly_profile(_daylight_scored(gold, rules), ["site", "hour"], rules.digits, True)
+    return _profile(gold, ["site", "hour"], rules, True)
 
 
 def solar_by_month(gold: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
     """Mean daylight solar score per site and month of year (years pooled)."""
-    return (
-        _daylight_scored(gold, rules)
-        .groupBy("site", "month")
-        .agg(exact_mean(F.col("solar_score"), rules.digits).alias("mean_solar"))
-    )
+    return _profile(gold, ["site", "month"], rules, False).select("site", "month", "mean_solar")
 
 
 def solar_hour_month_profile(gold: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
     """Mean daylight solar score and count per site, month and hour."""
-    profile = _hourly_profile(
-        _daylight_scored(gold, rules), ["site", "month", "hour"], rules.digits, False
+    return _profile(gold, ["site", "month", "hour"], rules, False).select(
+        "site", "month", "hour", "n", "mean_solar"
     )
-    return profile.select("site", "month", "hour", "n", "mean_solar")
 
 
 def cloud_impact(gold: DataFrame, width: int = 10, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
     """Row count and mean daylight solar score per site and cloud band ``floor(clouds / width)``."""
-    points = cloud_solar_points(gold, rules)
+    band = F.floor(F.col("clouds") / F.lit(width)).cast("int")
+    score = F.when(_daylight(rules) & F.col("clouds").isNotNull(), F.col("solar_score"))
     return (
-        points.withColumn("cloud_band", F.floor(F.col("clouds") / F.lit(width)).cast("int"))
+        gold.select("site", band.alias("cloud_band"), score.alias("_day_score"))
         .groupBy("site", "cloud_band")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            exact_mean(F.col("solar_score"), rules.digits).alias("mean_solar"),
+            F.count(F.col("_day_score")).alias("n"),
+            exact_mean(F.col("_day_score"), rules.digits).alias("mean_solar"),
         )
+        .where(F.col("n") > 0)
     )
 
 
@@ -200,19 +209,28 @@ def calendar_local_zone(observations: DataFrame, registry: DataFrame) -> DataFra
 
 
 def cloud_solar_regression(gold: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
-    """Least-squares line and Pearson correlation of daylight solar score on cloud cover, per site."""
-    points = cloud_solar_points(gold, rules)
-    x = F.col("clouds").cast("double")
-    y = F.col("solar_score")
+    """Least-squares line and Pearson correlation of daylight solar score on cloud cover, per site.
+
+    Pairs are daylight rows with both values; night rows enter the
+    aggregates as nulls, which every aggregate here skips.
+    """
+    day = _daylight(rules)
+    both = day & F.col("clouds").isNotNull() & F.col("solar_score").isNotNull()
+    points = gold.select(
+        "site",
+        F.when(both, F.col("clouds").cast("double")).alias("_x"),
+        F.when(both, F.col("solar_score")).alias("_y"),
+    )
+    x, y = F.col("_x"), F.col("_y")
     fitted = points.groupBy("site").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(x).alias("n"),
         ols_slope(x, y).alias("slope"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
         pearson(x, y).alias("correlation"),
     )
     intercept = F.col("_my") - F.col("slope") * F.col("_mx")
-    return fitted.select(
+    return fitted.where(F.col("n") > 0).select(
         "site", "n", "slope", F.when(F.col("slope").isNotNull(), intercept).alias("intercept"),
         "correlation",
     )
@@ -227,14 +245,20 @@ def condition_correlations(
     """Pearson correlation of each weather condition with the daylight solar score, per site.
 
     All conditions are aggregated in one pass per site (one shuffle of
-    partial aggregates); the small per-site result is then unpivoted.
+    partial aggregates); the small per-site result is then unpivoted.  Night
+    rows enter as nulls, which the pair counts and correlations skip.
     """
     conditions = conditions or CONDITIONS
-    daylight = filter_daylight(gold, rules.daylight_first, rules.daylight_last)
-    y = F.col("solar_score")
+    day = _daylight(rules)
+    daylight = gold.select(
+        "site",
+        F.when(day, F.col("solar_score")).alias("_y"),
+        *[F.when(day, F.col(c).cast("double")).alias(f"_x_{c}") for c in conditions],
+    )
+    y = F.col("_y")
     aggs = []
     for c in conditions:
-        x = F.col(c).cast("double")
+        x = F.col(f"_x_{c}")
         aggs += [pair_count(x, y).alias(f"n_{c}"), pearson(x, y).alias(f"r_{c}")]
     wide = daylight.groupBy("site").agg(*aggs)
     long = wide.select(
