@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language
+from sunwind.llm import language, near_duplicates
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -20,3 +20,9 @@ def document_languages(spark: SparkSession, lake_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     found = language.identify_language(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85% alike."""
+    docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
+    return near_duplicates.similar_components(docs, n=4, percent=85)
