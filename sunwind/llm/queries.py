@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, near_duplicates
+from sunwind.llm import language, near_duplicates, repeated_passages
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -26,3 +26,10 @@ def near_duplicate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85% alike."""
     docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
     return near_duplicates.similar_components(docs, n=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every document less its passages of 35 words and more that occur elsewhere, as a digest of what is kept."""
+    docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
+    kept = repeated_passages.remove_repeats(docs, length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
