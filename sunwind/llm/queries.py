@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, near_duplicates, repeated_passages
+from sunwind.llm import language, mixture, near_duplicates, repeated_passages
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -33,3 +33,13 @@ def documents_without_repeats(spark: SparkSession, lake_dir: str) -> DataFrame:
     docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
     kept = repeated_passages.remove_repeats(docs, length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Web-like sources fade, reference-like ones grow, the rest stay level.
+CURRICULUM = (((0.0, 1.5), (1.0, 0.5)), ((0.0, 0.5), (1.0, 1.5)), mixture.STEADY)
+
+
+def source_mixture(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What a mix of all sources by the weights 3, 1 and 2 takes of each document, and when."""
+    docs = read_table(spark, lake_dir, "documents").select("doc_id", "source", "text")
+    return mixture.mix_sources(docs, schedules=CURRICULUM)
