@@ -21,6 +21,7 @@ from sunwind.llm.common import bounded_sample
 
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_EVIDENCE = 10  # calibration texts that a rejection floor must rest on
 _PIECE = 1 << 20  # characters hashed at a time, so that memory doesn't follow a text's length
 
 
@@ -141,7 +142,7 @@ def _calibrated(table: np.ndarray, tests: list[tuple[str, int]]) -> tuple[float,
     final = chances(sharpness)
     order = np.argsort(final.max(axis=1))
     balance = np.cumsum(np.where(final.argmax(axis=1) == truth, 1, -1)[order])
-    wrong = np.nonzero(balance < 0)[0]
+    wrong = np.nonzero((balance < 0) & (rows >= _EVIDENCE))[0]
     return sharpness, float(final.max(axis=1)[order[wrong[-1]]]) if len(wrong) else 0.0
 
 

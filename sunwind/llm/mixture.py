@@ -140,3 +140,23 @@ def mix_sources(
         .repartitionByRange("position", key)
         .sortWithinPartitions("position", key)
     )
+
+
+def take_mixture(docs: DataFrame, mixture: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents as a mixture of ``mix_sources`` takes them, with the columns of ``docs``.
+
+    A document comes once for each whole time it is taken.  One taken in
+    part comes with the words that are taken; one not taken at all is left
+    out.  Of rows that share a key, each comes as often as the one taken least.
+    """
+    times = mixture.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct("taken", "size")).alias("_mix"))
+    size, taken = F.col("_mix.size"), F.col("_mix.taken")
+    whole = F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int")
+    rest = taken - whole * size
+    turns = F.concat(F.array_repeat(size, whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
+    first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words").cast("string"), F.lit("}+"))
+    cut = F.when(F.col("_words") < size, F.regexp_substr(F.col(f"_doc.`{text}`"), first_words))
+    rows = docs.select(F.struct("*").alias("_doc")).join(times, F.col(f"_doc.`{key}`") == F.col("_key"))
+    return rows.withColumn("_words", F.explode(turns)).select(
+        *[cut.otherwise(F.col(f"_doc.`{c}`")).alias(c) if c == text else F.col(f"_doc.`{c}`") for c in docs.columns]
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, mixture, near_duplicates, repeated_passages
+from sunwind.llm import language, mixture, near_duplicates, packing, repeated_passages
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -43,3 +45,9 @@ def source_mixture(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What a mix of all sources by the weights 3, 1 and 2 takes of each document, and when."""
     docs = read_table(spark, lake_dir, "documents").select("doc_id", "source", "text")
     return mixture.mix_sources(docs, schedules=CURRICULUM)
+
+
+def packed_sequences(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens; the tokenizer file lies in the folder ``TOKENIZER_DIR`` names."""
+    docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

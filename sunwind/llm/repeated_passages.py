@@ -16,7 +16,8 @@ maximal repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from pyspark.sql.window import Window
 
 from sunwind.llm.grams import gram_hashes, text_pieces, word_hashes
 
+#: A word with the white space before it.
+_SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
+
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbouring values."""
@@ -78,8 +82,19 @@ def _shared_places(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 50, stem: int = 8) -> DataFrame:
-    """One row per document: ``key``, ``n_words``, ``n_removed`` and ``kept``, the rest joined by single spaces.
+def remove_repeats(
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    length: int = 50,
+    stem: int = 8,
+    carry: Sequence[str] = (),
+    keep_layout: bool = False,
+) -> DataFrame:
+    """One row per document: ``key``, ``n_words``, ``n_removed``, ``kept`` and the columns named in ``carry``.
+
+    ``kept`` has the remaining words, joined by single spaces or, with
+    ``keep_layout``, with the white space that stood before each.
 
     Words are runs without ASCII white space, taken as they are.  A word goes
     when a window of ``length`` words covers it whose words also start
@@ -89,8 +104,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     ``length``; it affects speed only.
     """
     # One exchange of the texts, by ``doc``, serves both joins below.
-    named = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = named.select("key", "text", F.xxhash64("key", "text").alias("doc"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    named = docs.select(
+        F.struct(key, *carry).alias("key"), body.alias("text"), F.xxhash64(F.col(key), body).alias("doc")
+    )
 
     def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,25 +131,30 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
         for batch in batches:
             total, removed, kept = [], [], []
             for body, places in zip(batch.column(1), batch.column(2)):
-                words = body.as_py().encode().split()
+                whole = body.as_py().encode()
+                words = _SPACED.findall(whole) if keep_layout and places.is_valid else whole.split()
                 total.append(len(words))
                 if places.is_valid:
                     starts = places.values.to_numpy()
                     depth = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + length, minlength=len(words) + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                 removed.append(total[-1] - len(words))
-                kept.append(b" ".join(words).decode())
+                if keep_layout:
+                    kept.append((b"".join(words) if places.is_valid else whole).decode())
+                else:
+                    kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=[key, "n_words", "n_removed", "kept"],
+                names=["key", "n_words", "n_removed", "kept"],
             )
 
     forks = _shared_places(named.select("text", "doc").mapInArrow(branches, "branch long, doc long, place int"), "branch")
     deep = named.join(forks, "doc").select("text", "doc", "places", "key")
     repeats = _shared_places(deep.mapInArrow(windows, "node long, doc long, place int"), "node")
-    kind = docs.schema[key].dataType.simpleString()
+    kind = named.schema["key"].dataType.simpleString()
     return (
         named.join(repeats, "doc", "left")
         .select("key", "text", "places")
-        .mapInArrow(cut, f"`{key}` {kind}, n_words long, n_removed long, kept string")
+        .mapInArrow(cut, f"key {kind}, n_words long, n_removed long, kept string")
+        .select("key.*", "n_words", "n_removed", "kept")
     )
