@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, mixture, near_duplicates, packing, repeated_passages
+from sunwind.llm import language, mixture, near_duplicates, packing, quality, repeated_passages
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -51,3 +51,12 @@ def packed_sequences(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens; the tokenizer file lies in the folder ``TOKENIZER_DIR`` names."""
     docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    described = quality.describe(read_table(spark, lake_dir, "documents").select("doc_id", "text"))
+    held_out = checksum_class(F.col("doc_id"), 5) == 0
+    model = quality.train_quality_model(described, read_table(spark, lake_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return quality.score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
