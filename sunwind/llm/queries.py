@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, mixture, near_duplicates, packing, quality, repeated_passages
+from sunwind.llm import language, mixture, near_duplicates, packing, quality, repeated_passages, toxicity
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -60,3 +60,12 @@ def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
     model = quality.train_quality_model(described, read_table(spark, lake_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return quality.score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_toxicity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
+    held_out = checksum_class(F.col("doc_id"), 4) == 2
+    scored = toxicity.score_toxicity(docs, read_table(spark, lake_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
