@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwind.llm import language, mixture, near_duplicates, packing, quality, repeated_passages, toxicity
+from sunwind.llm import (
+    fingerprints,
+    language,
+    mixture,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    repeated_passages,
+    toxicity,
+)
 from sunwind.llm.common import checksum_class
 from sunwind.sources.tables import read_table
 
@@ -69,3 +79,13 @@ def document_toxicity(spark: SparkSession, lake_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, read_table(spark, lake_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_fingerprints(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how they stand up to replacing half of the text."""
+    return fingerprints.compare_with_edits(read_table(spark, lake_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return nearest.top_products(read_table(spark, lake_dir, "embeddings"), F.col("vec_id") % 20 == 0)
