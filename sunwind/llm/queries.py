@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunwind.llm import (
     fingerprints,
+    html_text,
     language,
     mixture,
     near_duplicates,
@@ -89,3 +90,8 @@ def document_fingerprints(spark: SparkSession, lake_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     return nearest.top_products(read_table(spark, lake_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, lake_dir, "pages").select("page_id", "url", "html"))
