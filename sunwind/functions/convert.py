@@ -31,7 +31,11 @@ def to_double(text: Column) -> Column:
 
 def to_integral(text: Column, target: str) -> Column:
     """Text to an integral type, truncating toward zero; null when out of range."""
-    return _numeric_text(text).try_cast("decimal(38,9)").try_cast(target)
+    number = _numeric_text(text)
+    whole = F.regexp_replace(number, r"[.].*$", "")
+    plain = F.when(whole.rlike("[0-9]"), whole).otherwise("0").try_cast(target)
+    scaled = number.try_cast("decimal(38,9)").try_cast(target)
+    return F.when(number.rlike("[eE]"), scaled).when(number.isNotNull(), plain)
 
 
 def to_long(text: Column) -> Column:

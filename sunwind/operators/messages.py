@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwind.functions.convert import CONVERTERS
-from sunwind.operators.normalize import is_blank, is_json_object, with_parsed
+from sunwind.operators.normalize import is_blank, is_json_object, numbers_as_text, with_parsed
 from sunwind.schemas import FIELD_MAP, MEASUREMENT_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 
 
@@ -32,7 +32,7 @@ PAYLOAD = "_payload"
 def parse_payload(value: Column) -> Column:
     """The payload struct of a message value (bytes or text); null unless it is a JSON object."""
     text = value.cast("string")
-    return F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
+    return F.when(is_json_object(text), F.from_json(numbers_as_text(text), MESSAGE_SCHEMA))
 
 
 def decoded_columns(payload: Column) -> dict[str, Column]:
@@ -59,11 +59,12 @@ def undecodable_reason(value: Column) -> Column:
     """Why a value decodes to nothing: null, empty, malformed, not_object or no_fields."""
     text = value.cast("string")
     starts_as_object = text.rlike(r"^\s*\{")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(is_blank(text), F.lit("empty"))
         .when(is_json_object(text), F.lit("no_fields"))
-        .when(F.try_parse_json(text).isNull() | starts_as_object, F.lit("malformed"))
+        .when(F.try_parse_json(text).isNull() | starts_as_object | ~alone, F.lit("malformed"))
         .otherwise(F.lit("not_object"))
     )
 

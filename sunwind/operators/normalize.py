@@ -30,15 +30,25 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object and nothing after it.
 
     ``json_object_keys`` reads the outermost object and fails on truncated
-    text or a bare value; the closing brace must also end the text, so a
-    complete object followed by other text does not count.
+    text or a bare value.  As the only element of an array the text must also
+    be complete, so an object followed by anything else does not count.
     """
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False)) & text.rlike(r"\}\s*$")
+
+
+# Everything up to a number outside quotes, then the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(json: Column) -> Column:
+    """The JSON text with every number in quotes, so that it is read exactly as written."""
+    return F.regexp_replace(json, _BARE_NUMBER, r'$1"$2"')
 
 
 def parse_envelope(body: Column) -> Column:
     """The envelope struct with text leaves; null unless the body is a JSON object."""
-    return F.when(is_json_object(body), F.from_json(body, ENVELOPE_SCHEMA))
+    return F.when(is_json_object(body), F.from_json(numbers_as_text(body), ENVELOPE_SCHEMA))
 
 
 def leaves_of(envelope: Column) -> dict[str, Column]:
@@ -185,20 +195,20 @@ def dedupe(
     (site, second) pairs, so a hot site spreads over many tasks.
     """
     keys = list(keys)
-    has_keys = F.lit(True)
+    has_null = F.lit(False)
     for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    passthrough = df.where(~has_keys)
-    keyed = df.where(has_keys)
+        has_null = has_null | F.col(k).isNull()
+    # A row with a null key is a group of its own.
+    numbered = df.withColumn("_own_group", F.when(has_null, F.monotonically_increasing_id()))
     rank_cols = ([priority] if priority else []) + list(order)
     others = [c for c in df.columns if c not in keys and c not in rank_cols]
     fields = []
     for c in rank_cols:
         fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
     fields += [F.col(c) for c in others]
-    survivors = keyed.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    survivors = numbered.groupBy(*keys, "_own_group").agg(F.min(F.struct(*fields)).alias("_first"))
     restored = survivors.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rank_cols + others])
-    return restored.select(*df.columns).unionByName(passthrough)
+    return restored.select(*df.columns)
 
 
 def dedupe_observations(df: DataFrame) -> DataFrame:

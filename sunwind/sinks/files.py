@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sunwind.sources.files import DATE_FORMAT, TIMESTAMP_FORMAT
-
-
-def _norm(path: str) -> str:
-    for scheme in ("file://", "file:"):
-        if path.startswith(scheme):
-            path = path[len(scheme):]
-    return path.rstrip("/") + "/"
+from sunwind.sources.files import DATE_FORMAT, TIMESTAMP_FORMAT, qualified
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise before writing when ``df`` reads any file under ``path``.
+    """Raise before writing when ``df`` reads from ``path``, from below it or from a folder above it.
 
     Overwriting a table that the same plan is reading deletes its files
-    before they are read; the check uses the plan's own file list.
+    before they are read.  The check compares the plan's own input folders,
+    which are as many as the read calls named, not its files.
     """
-    target = _norm(path)
-    for f in df.inputFiles():
-        if _norm(f).startswith(target):
-            raise ValueError(f"refusing to overwrite {path}: the rows being written are read from it")
+    spark = df.sparkSession
+    target = qualified(spark, path)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = relation.location().rootPaths()
+        for j in range(roots.size()):
+            source = qualified(spark, roots.apply(j).toString())
+            if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
+                raise ValueError(f"refusing to overwrite {path}: the rows being written are read from {source}")
 
 
 def sink_parquet(df: DataFrame, path: str) -> None:
@@ -66,5 +71,7 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", DATE_FORMAT)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

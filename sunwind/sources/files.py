@@ -17,6 +17,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without ``..``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop).toString().rstrip("/")
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
     """The refined table, columns in their declared order; filters reach the Parquet scan."""
     return spark.read.parquet(path).select(*schema.fieldNames())

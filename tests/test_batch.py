@@ -25,7 +25,7 @@ def _history(spark, lake, root):
 def test_refresh_batch_refines_then_scores(spark, lake, scratch):
     lines = _history(spark, lake, f"{scratch}/history")
     gold = batch.refresh_batch(spark, f"{scratch}/history", f"{scratch}/refined",
-                               f"{scratch}/gold", f"{scratch}/csv")
+                               f"{scratch}/gold", f"{scratch}/csv", csv_single_file=True)
     want = refine_lines(lines, body="body")
     non_blank = lines.where(~F.col("body").rlike(r"^\s*$")).count()
     assert gold.count() == non_blank

@@ -6,6 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sunwind.sources.history import read_history_lines
+from sunwind.operators.normalize import dedupe_observations
 from sunwind.operators.gold import to_gold
 from sunwind.schemas import GOLD_COLUMNS, GOLD_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA
 from sunwind.sinks.files import sink_csv, sink_parquet, sink_partitioned
@@ -111,3 +113,39 @@ def test_scan_optional_missing_empty_and_corrupt(spark, scratch):
         fh.write(b"not parquet at all")
     with pytest.raises(Exception):
         scan_optional(spark, bad).count()
+
+
+@pytest.mark.parametrize("form", ["{root}/a table", "{root}/x/../a table", "{root}", "{root}/a table/part", "file:{root}/a table"])
+def test_overwriting_an_input_is_refused_however_it_is_named(spark, scratch, form):
+    table = f"{scratch}/a table"
+    spark.range(5).write.parquet(table)
+    with pytest.raises(ValueError):
+        sink_parquet(spark.read.parquet(table), form.format(root=scratch))
+    assert spark.read.parquet(table).count() == 5
+
+
+def test_overwriting_an_input_by_a_relative_path_is_refused(spark, scratch):
+    table = f"{scratch}/table"
+    spark.range(5).write.parquet(table)
+    with pytest.raises(ValueError):
+        sink_parquet(spark.read.parquet(table), os.path.relpath(table))
+    assert spark.read.parquet(table).count() == 5
+
+
+def test_csv_keeps_spaces_around_text(spark, scratch):
+    sink_csv(spark.createDataFrame([("WX_UP ",), (" x",)], "site string"), f"{scratch}/csv")
+    assert {r[0] for r in spark.read.option("header", True).csv(f"{scratch}/csv").collect()} == {"WX_UP ", " x"}
+
+
+def test_history_is_read_from_plain_and_from_partitioned_folders(spark, scratch):
+    line = spark.createDataFrame([("{}",)], "value string")
+    line.write.text(f"{scratch}/plain/wx a+b", compression="gzip")
+    tagged = line.selectExpr("value", "'wx a:b' site", "'n.jsonl.gz' archive_name")
+    tagged.write.partitionBy("site", "archive_name").text(f"{scratch}/parted", compression="gzip")
+    assert [r.site for r in read_history_lines(spark, f"{scratch}/plain").collect()] == ["wx a+b"]
+    assert [tuple(r) for r in read_history_lines(spark, f"{scratch}/parted").collect()] == [("{}", "wx a:b", "n.jsonl.gz")]
+
+
+def test_deduplication_reads_its_input_once(spark, odd_obs):
+    plan = dedupe_observations(odd_obs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

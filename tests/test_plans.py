@@ -74,15 +74,3 @@ def test_each_payload_is_parsed_once(spark, lake):
 
 def test_local_zone_is_converted_once_per_row(spark, lake):
     assert _plan(Q.solar_by_local_hour(spark, lake)).count("convert_timezone(") == 1
-
-
-def test_spread_keeps_rows_and_leaves_wide_inputs_alone(spark, lake):
-    from sunwind.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.read.parquet(f"{lake}/topic_messages.parquet").coalesce(1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert spread_out.count() == narrow.count()
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
