@@ -30,14 +30,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--refined", required=True)
     s.add_argument("--gold", required=True)
     s.add_argument("--csv")
-    s.add_argument("--csv-parts", action="store_true", help="export CSV part files in parallel")
+    s.add_argument("--csv-single-file", action="store_true", help="export CSV part files in parallel")
 
     f = sub.add_parser("refresh", help="refine, then score only if refining succeeded")
     f.add_argument("--history", required=True)
     f.add_argument("--refined", required=True)
     f.add_argument("--gold", required=True)
     f.add_argument("--csv")
-    f.add_argument("--csv-parts", action="store_true", help="export CSV part files in parallel")
+    f.add_argument("--csv-single-file", action="store_true", help="export CSV part files in parallel")
 
     u = sub.add_parser("unify", help="refined batch plus processed stream to unified gold")
     u.add_argument("--batch", required=True)
@@ -70,10 +70,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         batch.refine_history(spark, args.history, args.refined, quality=args.clean)
     elif args.job == "score":
         batch.score_gold(spark, args.refined, args.gold, args.csv,
-                         csv_single_file=not args.csv_parts)
+                         csv_single_file=args.csv_single_file)
     elif args.job == "refresh":
         batch.refresh_batch(spark, args.history, args.refined, args.gold, args.csv,
-                            csv_single_file=not args.csv_parts)
+                            csv_single_file=args.csv_single_file)
     elif args.job == "unify":
         batch.gold_unified(spark, args.batch, args.stream, args.out, args.dedupe)
     elif args.job == "archive":

@@ -10,7 +10,7 @@ from sunwind.config import DEFAULT_RULES, ScoreRules
 
 # Below this magnitude a double times 10**digits is exact enough for the
 # floating-point path of ``round_half_away``.
-_FAST_LIMIT = 1e12
+_FAST_LIMIT = 1e6
 # Distance from a half below which the decimal rounding decides.
 _TIE_BAND = 1e-6
 

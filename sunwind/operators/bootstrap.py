@@ -38,22 +38,13 @@ def _hour_band(values, counts, n_boot, quantiles, rng, scale):
     n = int(counts.sum())
     mean = float(values @ counts) / (scale * n)
     means = np.empty(n_boot)
-    if n <= 20 * len(values):
-        # Few rows per distinct value: resample the rows themselves.
-        sample = np.repeat(values, counts)
-        block = max(1, min(n_boot, 2_000_000 // n))
-        for start in range(0, n_boot, block):
-            size = min(block, n_boot - start)
-            picks = rng.integers(0, n, size=(size, n))
-            means[start : start + size] = sample[picks].sum(axis=1) / (scale * n)
-    else:
-        # Many rows per distinct value: draw how often each value is picked.
-        p = counts / n
-        block = max(1, min(n_boot, 2_000_000 // len(values)))
-        for start in range(0, n_boot, block):
-            size = min(block, n_boot - start)
-            draws = rng.multinomial(n, p, size=size)
-            means[start : start + size] = draws @ values / (scale * n)
+    # Resampling rows is drawing how often each value is picked.
+    p = counts / n
+    block = max(1, min(n_boot, 2_000_000 // len(values)))
+    for start in range(0, n_boot, block):
+        size = min(block, n_boot - start)
+        draws = rng.multinomial(n, p, size=size)
+        means[start : start + size] = draws @ values / (scale * n)
     low, high = np.percentile(means, quantiles)
     return n, mean, float(low), float(high)
 

@@ -51,13 +51,13 @@ def score_gold(
     csv_path: str | None = None,
     rules: ScoreRules = DEFAULT_RULES,
     zone: str = DEFAULT_ZONE,
-    csv_single_file: bool = True,
+    csv_single_file: bool = False,
 ) -> DataFrame:
     """Score the refined table into gold: site-partitioned Parquet plus a CSV export.
 
     The CSV is exported from the written gold table, so scoring runs once.
-    One CSV file is written by one task; with ``csv_single_file=False`` the
-    export is written in parallel as one part file per task instead.
+    The export is written in parallel, one part file per task; with
+    ``csv_single_file`` one task writes one file, which suits small tables only.
     """
     gold = to_gold(scan_parquet(spark, refined_path, OBSERVATION_SCHEMA), zone, rules)
     sink_partitioned(gold, gold_path, ("site",))
@@ -74,7 +74,7 @@ def refresh_batch(
     gold_path: str,
     csv_path: str | None = None,
     rules: ScoreRules = DEFAULT_RULES,
-    csv_single_file: bool = True,
+    csv_single_file: bool = False,
 ) -> DataFrame:
     """The daily refresh: refine history, then score it; scoring starts only after refining succeeded.
 
