@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwind.llm import language, mixture, near_duplicates, packing, repeated_passages
-from sunwind.llm.common import stored
+from sunwind.llm.common import beside, stored
 from sunwind.llm.queries import CURRICULUM
 from sunwind.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``dropped``; rows without an id stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(*docs.columns)
+    dropped = beside(stored(dropped.select("doc_id").distinct(), name))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def _with_text(docs: DataFrame) -> DataFrame:

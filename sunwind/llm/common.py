@@ -35,3 +35,12 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if share >= 1:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def beside(small: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table of a few plain columns, marked for broadcast if it has at most ``rows`` rows.
+
+    It is then joined without moving the other side's texts; a larger one is
+    joined by a shuffle.
+    """
+    return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sunwind.llm.common import WORD, stored
+from sunwind.llm.common import WORD, beside, stored
 
 #: Relative share of a source at times from 0 to 1; straight lines join the points.
 Schedule = Sequence[tuple[float, float]]
@@ -150,6 +150,7 @@ def take_mixture(docs: DataFrame, mixture: DataFrame, text: str = "text", key: s
     out.  Of rows that share a key, each comes as often as the one taken least.
     """
     times = mixture.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct("taken", "size")).alias("_mix"))
+    times = beside(stored(times, "times"))
     size, taken = F.col("_mix.size"), F.col("_mix.taken")
     whole = F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int")
     rest = taken - whole * size

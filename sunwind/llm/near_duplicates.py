@@ -7,7 +7,8 @@ Three steps keep it small and still exact:
 1. **Signatures.**  If two sets are similar enough, their symmetric difference
    is at most D elements.  Hash the elements into more than D slices, and some
    slice must be the same in both.  Documents that share the digest of a slice
-   are candidates; a phrase shared by unrelated documents rarely fills a slice.
+   are candidates, unless small sketches show that they have too little else
+   in common.
 2. **Blocks.**  Candidates that hang together form a family.  A large family is
    cut into blocks, and each pair of blocks is one task of bounded size.
 3. **Product.**  A task accumulates overlap counts over slices of columns and
@@ -19,7 +20,10 @@ Documents with equal sets count as one node throughout.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,47 +31,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sunwind.llm.common import stored
+from sunwind.llm.common import beside, stored
 from sunwind.llm.components import connected_components
 from sunwind.llm.grams import gram_hashes, mix, text_pieces, word_hashes
 
-_LEAST = 2  # elements of a slice that is worth comparing
+_RANGES = np.arange(64, dtype=np.uint64) << np.uint64(58)
 _COLUMNS = 1 << 15  # n-grams multiplied at a time
 _SEEN = 1 << 18  # digests of sets that a task remembers, to emit copies once
 
 
-def size_levels(percent: int) -> np.ndarray:
-    """Least set sizes of levels; partners are in the same level or in neighbouring ones."""
-    levels = [1]
-    while levels[-1] < 1 << 40:
-        levels.append(int(levels[-1] * max(1.4, 120 / percent)) + 1)
-    return np.array(levels)
+@dataclass(frozen=True)
+class Level:
+    """Sets of ``low`` to ``high`` elements are cut into ``slices``."""
 
+    low: int
+    high: int
+    slices: int
+    certain: bool  # whether partners agree in a slice for sure, or but for odds below one in ten million
 
-def slice_digests(grams: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+
+def size_levels(percent: int) -> list[Level]:
+    """Levels of set sizes; partners are in the same level or in neighbouring ones.
+
+    Large slices are rarely the same by chance.  Sets with many elements can
+    afford them: of many large slices, some escape all differences.
+    """
+    levels, low = [], 1
+    while low < 1 << 40:
+        high = int(low * max(1.4, 120 / percent))
+        differences = (100 - percent) * high // percent
+        level = Level(low, high, max(differences + 1, int(1.25 * differences)), True)
+        for mean in (8.0, 7.0, 6.0, 5.5, 5.0, 4.5, 4.0):
+            agree = math.exp(-mean * (100 - percent) / percent)
+            if 0.8 * high / mean * math.log1p(-agree) < -16:
+                level = Level(low, high, int(high / mean), False)
+                break
+        levels.append(level)
+        low = high + 1
+    return levels
+
+
+def slice_digests(grams: np.ndarray, percent: int, levels: list[Level]) -> np.ndarray:
     """Digests of the slices of a set, for its own level and for the one below if a partner may be there.
 
-    Small slices are left out when enough others must agree with any partner's.
+    Small slices are left out where enough others must agree with any partner's.
     """
     n, out = len(grams), []
-    own = int(np.searchsorted(levels, n, "right")) - 1
-    for level in {own, own - 1 if own and n * percent < 100 * levels[own] else own}:
-        top = int(levels[level + 1]) - 1
-        count = max((100 - percent) * top // percent + 1, int(1.25 * (100 - percent) * top / percent))
-        slices = ((grams >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+    own = bisect_right(levels, n, key=lambda level: level.low) - 1
+    for number in {own, own - 1 if own and n * percent < 100 * levels[own].low else own}:
+        level = levels[number]
+        slices = ((grams >> np.uint64(20)) % np.uint64(level.slices)).astype(np.int64)
         order = np.argsort(slices, kind="stable")
         firsts = np.flatnonzero(np.diff(slices[order], prepend=-1))
         sizes = np.diff(firsts, append=n)
         digests = np.add.reduceat(mix(grams[order]), firsts)
-        large = sizes >= _LEAST
-        if large.sum() > (100 - percent) * min(n, top) // percent:
-            digests = digests[large]
-        out.append(mix(digests + np.uint64(level * 0xD6E8FEB86659FD93 % (1 << 64))))
+        if not level.certain:
+            digests = digests[sizes >= 3]
+        elif (sizes >= 2).sum() > (100 - percent) * min(n, level.high) // percent:
+            digests = digests[sizes >= 2]
+        out.append(mix(digests + np.uint64(number * 0xD6E8FEB86659FD93 % (1 << 64))))
     return np.concatenate(out)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A byte of the least element in each of 64 ranges, 0 for an empty range; ``grams`` must be sorted."""
+    places = np.searchsorted(grams, _RANGES)
+    filled = np.diff(places, append=len(grams)) > 0
+    return np.where(filled, grams[np.minimum(places, len(grams) - 1)] % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).tobytes()
+
+
 def signatures(docs: DataFrame, text: str, key: str, n: int, percent: int) -> DataFrame:
-    """Per document: ``key``, ``node`` (a digest of its n-gram set), ``size`` of the set and its slice ``digests``."""
+    """Per document: ``key``, ``node`` (a digest of its n-gram set), ``size`` and ``sketch`` of the set and its slice ``digests``."""
     levels = size_levels(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +109,7 @@ def signatures(docs: DataFrame, text: str, key: str, n: int, percent: int) -> Da
         for batch in batches:
             for first, piece in text_pieces(batch.column(1)):
                 words, begins = word_hashes(piece, fold_case=True)
-                nodes, sizes, digests = [], [], []
+                nodes, sizes, sketches, digests = [], [], [], []
                 for i in range(len(piece)):
                     grams = np.unique(gram_hashes(words[begins[i] : begins[i + 1]], n))
                     node = int((mix(grams).sum() + np.uint64(len(grams))).view(np.int64)) if len(grams) else None
@@ -87,19 +121,21 @@ def signatures(docs: DataFrame, text: str, key: str, n: int, percent: int) -> Da
                         seen.add(node)
                     nodes.append(node)
                     sizes.append(len(grams))
+                    sketches.append(sketch(grams) if new else None)
                 ends = np.cumsum([0, *map(len, digests)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(piece)),
                         pa.array(nodes, pa.int64()),
                         pa.array(sizes, pa.int64()),
+                        pa.array(sketches, pa.binary()),
                         pa.ListArray.from_arrays(ends, np.concatenate(digests).view(np.int64)),
                     ],
-                    names=[key, "node", "size", "digests"],
+                    names=[key, "node", "size", "sketch", "digests"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(sign, f"`{key}` {kind}, node long, size long, digests array<long>")
+    return docs.select(key, text).mapInArrow(sign, f"`{key}` {kind}, node long, size long, sketch binary, digests array<long>")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -158,12 +194,14 @@ def similar_components(
     signed = stored(signatures(docs, text, key, n, percent), "signatures")
     members = signed.select(key, "node", "size")
     shared = Window.partitionBy("digest")
-    candidates = (
+    pairs = (
         signed.select("node", F.explode("digests").alias("digest"))
         .select("node", F.min("node").over(shared).alias("first"))
         .where("node != first")
         .select(F.col("node").alias("a"), F.col("first").alias("b"))
+        .distinct()
     )
+    candidates = _promising(stored(pairs, "pairs"), signed, percent)
     families = connected_components(candidates)
     roots = connected_components(_links_in_families(docs, text, key, members, families, n, percent, block))
 
@@ -178,6 +216,25 @@ def similar_components(
     )
 
 
+def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches agree in at least half of what the bound asks for.
+
+    A passage that many documents share makes pairs of documents that have
+    little else in common.  Without them, families stay small.
+    """
+    sketches = stored(signed.where("sketch is not null").groupBy("node").agg(F.first("sketch").alias("sketch")), "sketches")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64) for c in (2, 3))
+            used = (a > 0) | (b > 0)
+            alike = 200 * ((a == b) & used).sum(axis=1) >= percent * used.sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
+
+    ends = [sketches.select(F.col("node").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
+    return pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long")
+
+
 def _links_in_families(docs, text, key, members, families, n, percent, block) -> DataFrame:
     """Links ``(a, b)`` between nodes that span every set of similar documents."""
     blocks = families.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -187,24 +244,26 @@ def _links_in_families(docs, text, key, members, families, n, percent, block) ->
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, piece in text_pieces(batch.column(1)):
+            for first, piece in text_pieces(batch.column(0)):
                 words, begins = word_hashes(piece, fold_case=True)
                 grams = [np.unique(gram_hashes(words[a:b], n)).tobytes() for a, b in zip(begins[:-1], begins[1:])]
+                rest = batch.slice(first, len(piece))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(piece)), pa.array(grams, pa.binary())], names=["node", "grams"]
+                    [pa.array(grams, pa.binary()), *rest.columns[1:]], names=["grams", "node", "root", "blocks"]
                 )
 
-    # Repeated keys may carry other texts, so the set itself must be the node's.
-    texts = docs.select(key, text).join(family.select(key, "node"), key).select("node", text)
-    sets = texts.mapInArrow(gather, "node long, grams binary").join(family.select("node", "root", "blocks"), "node")
-    dealt = sets.withColumn("mine", mine).select(
-        "node", "grams", "root", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    texts = docs.select(key, text).join(beside(family), key).select(text, "node", "root", "blocks")
+    dealt = (
+        texts.mapInArrow(gather, "grams binary, node long, root long, blocks int")
+        .withColumn("mine", mine)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
 
     def multiply(group: pa.Table) -> pa.Table:
         found = {}
         for node, grams in zip(group["node"].to_pylist(), group["grams"]):
             grams = np.frombuffer(grams.as_py(), np.uint64)
+            # Rows that share a key may carry other texts than the node's.
             if int((mix(grams).sum() + np.uint64(len(grams))).view(np.int64)) == node:
                 found[node] = grams
         nodes = sorted(found)
@@ -215,6 +274,7 @@ def _links_in_families(docs, text, key, members, families, n, percent, block) ->
 
     return (
         dealt.withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")})
+        .select("root", "low", "high", "node", "grams")
         .groupBy("root", "low", "high")
         .applyInArrow(multiply, "a long, b long")
     )
