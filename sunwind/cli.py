@@ -26,18 +26,18 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--refined", required=True)
     r.add_argument("--clean", action="store_true", help="drop incomplete rows and repeated readings")
 
-    s = sub.add_parser("score", help="refined table to site-partitioned gold plus one CSV")
+    s = sub.add_parser("score", help="refined table to site-partitioned gold plus a CSV export")
     s.add_argument("--refined", required=True)
     s.add_argument("--gold", required=True)
     s.add_argument("--csv")
-    s.add_argument("--csv-single-file", action="store_true", help="export CSV part files in parallel")
+    s.add_argument("--csv-single-file", action="store_true", help="export one CSV file, written by one task")
 
     f = sub.add_parser("refresh", help="refine, then score only if refining succeeded")
     f.add_argument("--history", required=True)
     f.add_argument("--refined", required=True)
     f.add_argument("--gold", required=True)
     f.add_argument("--csv")
-    f.add_argument("--csv-single-file", action="store_true", help="export CSV part files in parallel")
+    f.add_argument("--csv-single-file", action="store_true", help="export one CSV file, written by one task")
 
     u = sub.add_parser("unify", help="refined batch plus processed stream to unified gold")
     u.add_argument("--batch", required=True)
@@ -94,11 +94,10 @@ def landing_listing(spark: SparkSession, landing_root: str):
     """The landing objects below ``landing_root`` as keys relative to it."""
     from pyspark.sql import functions as F
 
-    from sunwind.sources.files import list_files
+    from sunwind.sources.files import list_files, path_below
 
-    root = landing_root.rstrip("/") + "/"
-    files = list_files(spark, root + "landing")
-    key = F.regexp_replace(F.col("path"), r"^.*?/(landing/)", "$1")
+    files = list_files(spark, landing_root.rstrip("/") + "/landing")
+    key = path_below(spark, F.col("path"), landing_root)
     return files.select(F.lit(None).cast("string").alias("site"), key.alias("path"),
                         "modified_at", "size_bytes")
 

@@ -12,33 +12,39 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from sunwind.operators.listing import archive_plan
-from sunwind.operators.normalize import stack_by_name
 from sunwind.schemas import ARCHIVE_LOG_SCHEMA
+from sunwind.sources.files import path_below, scan_optional
+from sunwind.sources.history import source_file
 
 ARCHIVED_COLUMNS = ["site", "source_path", "source_mtime", "archive_name", "archive_path"]
 
 
+def _folder(spark: SparkSession, row: Row) -> str:
+    """Where the partitioned write puts a copy, with its characters escaped as Spark does."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join(names.getPartitionPathString(c, row[c]) for c in ("site", "archive_name"))
+
+
 def copy_lines(
     spark: SparkSession, chosen: list, landing_root: str, history_root: str
 ) -> None:
-    """Append the lines of each chosen file to history, gzipped, under its site and archive name."""
-    parts = []
-    for row in chosen:
-        source = f"{landing_root.rstrip('/')}/{row['source_path']}"
-        parts.append(
-            spark.read.text(source).select(
-                "value",
-                F.lit(row["site"]).alias("site"),
-                F.lit(row["archive_name"]).alias("archive_name"),
-            )
-        )
-    if not parts:
+    """Write the lines of each chosen file to history, gzipped, under its site and archive name."""
+    if not chosen:
         return
-    lines = stack_by_name(parts)
+    names = spark.createDataFrame(
+        [(r["source_path"], r["site"], r["archive_name"]) for r in chosen],
+        "source_path STRING, site STRING, archive_name STRING",
+    )
+    root = landing_root.rstrip("/")
+    lines = (
+        spark.read.text([f"{root}/{r['source_path']}" for r in chosen])
+        .select("value", path_below(spark, source_file(), root).alias("source_path"))
+        .join(names, "source_path")
+        .select("value", "site", "archive_name")
+    )
     # Dynamic overwrite replaces only the folders of this run's files, so a
     # rerun after a failure between copying and logging rewrites the same
     # copy instead of adding a second one.
@@ -65,10 +71,11 @@ def archive_snapshot(
     ``listing`` holds the landing objects (``site``, ``path``,
     ``modified_at`` and optionally ``size_bytes``); ``log_path`` is the
     history log (one row per copy, see ``ARCHIVE_LOG_SCHEMA``), read to skip
-    files already held and appended with this run's copies.  Sites without
-    files are no work and no error.
+    files already held and appended with this run's copies.  The first run
+    needs no log and creates it.  Sites without files are no work and no
+    error.
     """
-    archived = spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(log_path)
+    archived = scan_optional(spark, log_path, ARCHIVE_LOG_SCHEMA)
     plan = archive_plan(registry, listing, archived, stamp)
     chosen = plan.collect()
     copy_lines(spark, chosen, landing_root, history_root)
@@ -76,7 +83,7 @@ def archive_snapshot(
     log_rows = [
         (
             r["archive_path"], r["site"], r["archive_name"], r["source_path"], r["source_mtime"],
-            when, r.asDict().get("size_bytes"),
+            when, r.asDict().get("size_bytes"), _folder(spark, r),
         )
         for r in chosen
     ]

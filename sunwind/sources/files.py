@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(hadoop).toString().rstrip("/")
 
 
+def path_below(spark: SparkSession, path: Column, root: str) -> Column:
+    """What follows ``root`` in the full path of a file below it."""
+    base = re.sub("^file:/+", "file:/", qualified(spark, root))
+    return F.substr(F.regexp_replace(path, "^file:/+", "file:/"), F.lit(len(base) + 2))
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
     """The refined table, columns in their declared order; filters reach the Parquet scan."""
     return spark.read.parquet(path).select(*schema.fieldNames())

@@ -73,7 +73,17 @@ def _start(
     partition_by: Sequence[str] = (),
     trigger: dict | None = None,
     name: str | None = None,
+    files_per_folder: int = 4,
 ) -> StreamingQuery:
+    """Start an append to a Parquet folder.
+
+    With ``partition_by``, a micro-batch writes at most ``files_per_folder``
+    files to each folder: its rows are dealt by folder and by a hash, so that
+    a busy site is still written by several tasks.
+    """
+    if partition_by:
+        share = F.pmod(F.xxhash64(*stream.columns), F.lit(files_per_folder))
+        stream = stream.repartition(*partition_by, share)
     writer = (
         stream.writeStream.outputMode("append")
         .format("parquet")

@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sunwind.operators.gold import to_gold
 from sunwind.operators.normalize import refine_lines
 from sunwind.plans import batch
 from sunwind.plans.questions import answer_business_questions
 from sunwind.schemas import GOLD_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA
-from sunwind.sinks.files import sink_parquet, sink_partitioned
+from sunwind.sinks.files import sink_csv, sink_parquet, sink_partitioned
 from sunwind.streaming.jobs import enrich
 from sunwind.testing import assert_same_rows
 
@@ -39,6 +40,26 @@ def test_refresh_batch_refines_then_scores(spark, lake, scratch):
         "calmest_day"}
 
 
+def test_answers_hold_the_right_figures(spark, scratch):
+    rows = [
+        (1704110400, 1.0, 2.0, 15.5, 60, 2.5, 10, "south"),  # 1 January 2024, 12:00
+        (1704196800, 1.0, 2.0, 20.0, 60, 1.0, 95, "south"),  # the next day
+    ]
+    sink_csv(to_gold(spark.createDataFrame(rows, OBSERVATION_SCHEMA)), f"{scratch}/csv")
+    got = {(r["question"], r["label"]): (r["value"], r["n"]) for r in answer_business_questions(spark, f"{scratch}/csv").collect()}
+    assert got == {
+        ("solar_by_hour", "12"): (pytest.approx((10.4 - 3) / 2), 2),
+        ("solar_by_month", "1"): (pytest.approx((10.4 - 3) / 2), None),
+        ("wind_by_day", "2024-01-01"): (25.0, None),
+        ("wind_by_day", "2024-01-02"): (10.0, None),
+        ("cloud_impact", "1"): (10.4, 1),
+        ("cloud_impact", "9"): (-3.0, 1),
+        ("top_solar_days", "1:2024-01-01"): (10.4, None),
+        ("top_solar_days", "2:2024-01-02"): (-3.0, None),
+        ("calmest_day", "2024-01-02"): (10.0, None),
+    }
+
+
 def test_refresh_fails_before_touching_gold(spark, scratch):
     os.makedirs(scratch.replace("file:", "") + "/history/site=a/archive_name=x")
     with open(scratch.replace("file:", "") + "/history/site=a/archive_name=x/part.gz", "wb") as fh:

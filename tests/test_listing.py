@@ -6,11 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from sunwind.cli import landing_listing
 from sunwind.functions.naming import stamp_text
 from sunwind.operators import listing as L
 from sunwind.plans import refined as R
 from sunwind.plans.archive import archive_snapshot
-from sunwind.schemas import ARCHIVE_LOG_SCHEMA
 from sunwind.sources.history import scan_jsonl
 from sunwind.testing import assert_same_rows, run_sql
 
@@ -65,17 +65,25 @@ def test_archiver_copies_newest_and_rerun_adds_nothing(spark, scratch):
             fh.write("\n")
     registry = spark.createDataFrame(REGISTRY, "site string, landing_prefix string")
     log = f"{scratch}/log"
-    spark.createDataFrame([], ARCHIVE_LOG_SCHEMA).write.parquet(log)
     args = (registry, _listing(spark), log, store, f"{store}/history", STAMP)
     first = archive_snapshot(spark, *args).collect()
     assert sorted((r["site"], r["archive_name"]) for r in first) == [
         ("north", "20240102T030405Z_c.jsonl.gz"), ("south", "20240102T030405Z_a.jsonl.gz")]
     assert sorted(r["archive_path"] for r in first)[0] == "history/north/20240102T030405Z_c.jsonl.gz"
+    assert all(os.path.isdir(f"{store}/history/{r['stored_in']}") for r in spark.read.parquet(log).collect())
     assert archive_snapshot(spark, *args).count() == 0
     envelopes = scan_jsonl(spark, f"{store}/history").collect()
     assert sorted((r["site"], r["data"]["dt"]) for r in envelopes) == [("north", "99"), ("south", "97")]
 
 
+def test_landing_keys_start_below_the_root(spark, scratch):
+    root = scratch.replace("file:", "") + "/landing/lake one"
+    os.makedirs(f"{root}/landing/south")
+    with open(f"{root}/landing/south/a b.jsonl", "w") as fh:
+        fh.write("{}")
+    assert [r["path"] for r in landing_listing(spark, root).collect()] == ["landing/south/a b.jsonl"]
+
+
 def test_unarchived_counts_overwritten_objects(spark):
     listing = _listing(spark).where(F.col("site") != "other")
     archived = spark.createDataFrame(

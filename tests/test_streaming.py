@@ -1,6 +1,9 @@
 """Streaming jobs: drain with availableNow, compare with batch, restart, add files."""
 
 import datetime as dt
+import os
+from collections import Counter
+from unittest.mock import MagicMock, patch
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -8,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sunwind.operators.gold import to_gold
 from sunwind.operators.messages import decode_messages, to_records
 from sunwind.schemas import GOLD_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA, RECORD_SCHEMA
+from sunwind.sinks.topic import publish
 from sunwind.sources.files import scan_optional, scan_stream_output
 from sunwind.streaming import jobs as S
 from sunwind.testing import assert_same_rows
@@ -66,6 +70,32 @@ def test_stream_gold_equals_batch_gold(spark, lake_small, scratch):
     assert_same_rows(got, to_gold(obs).toPandas(), rel=0, abs_=0)
 
 
+def test_partitioned_streams_write_few_files_per_site(spark, lake_small, scratch):
+    obs = spark.read.parquet(f"{lake_small}/observations.parquet")
+    obs.repartition(12).write.parquet(f"{scratch}/raw")
+    S.drain(S.stream_enrich(spark, f"{scratch}/raw", f"{scratch}/proc", f"{scratch}/ck", DRAIN))
+    files = Counter(os.path.dirname(f) for f in spark.read.parquet(f"{scratch}/proc").inputFiles())
+    assert max(files.values()) <= 4
+    assert scan_stream_output(spark, f"{scratch}/proc", PROCESSED_SCHEMA).count() == obs.count()
+
+
+def test_topic_options():
+    session, rows = MagicMock(), MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    S.subscribe(session, "host:1", "wx", "latest", maxOffsetsPerTrigger="5")
+    session.readStream.format.assert_called_with("kafka")
+    assert dict(c.args for c in reader.option.call_args_list) == {
+        "kafka.bootstrap.servers": "host:1", "subscribe": "wx", "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5"}
+    writer = rows.write.format.return_value
+    writer.option.return_value = writer
+    with patch("sunwind.sinks.topic.to_records", return_value=rows):
+        publish(rows, "host:1", "wx")
+    assert dict(c.args for c in writer.option.call_args_list) == {"kafka.bootstrap.servers": "host:1", "topic": "wx"}
+    writer.save.assert_called_once()
+
+
 def test_stream_dedupe_keeps_one_per_key(spark, lake_small, scratch):
     obs = spark.read.parquet(f"{lake_small}/observations.parquet")
     feed = f"{scratch}/feed"
