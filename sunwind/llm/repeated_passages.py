@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sunwind.llm.grams import gram_hashes, text_pieces, word_hashes
+from sunwind.llm.grams import gram_hashes, mix, text_pieces, word_hashes
 
 #: A word with the white space before it.
 _SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
@@ -58,16 +58,24 @@ def _documents(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.nda
 
 
 def _rows(parts: list[tuple[np.ndarray, int, np.ndarray]], name: str) -> pa.RecordBatch:
-    """One row per digest, with its document and place."""
+    """One row per digest, with its document and place.
+
+    Digests that repeat within the batch are marked ``known``: they need no
+    other evidence.  All but the first of each carry a scattered value, so that
+    a passage in very many documents doesn't meet in one task.
+    """
     digests, docs, places = zip(*parts) if parts else ((), (), ())
-    sizes = [len(d) for d in digests]
+    values = np.concatenate([np.zeros(0, np.uint64), *digests])
+    owners = np.repeat(np.array(docs, np.int64), [len(d) for d in digests])
+    spots = np.concatenate([np.zeros(0, np.int32), *places])
+    _, first, inverse, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    known = counts[inverse] > 1
+    scattered = known.copy()
+    scattered[first] = False
+    values = np.where(scattered, mix(owners.view(np.uint64) + spots.astype(np.uint64)), values)
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate(digests).view(np.int64) if parts else [], pa.int64()),
-            pa.array(np.repeat(np.array(docs, np.int64), sizes), pa.int64()),
-            pa.array(np.concatenate(places) if parts else [], pa.int32()),
-        ],
-        names=[name, "doc", "place"],
+        [pa.array(values.view(np.int64)), pa.array(known), pa.array(owners), pa.array(spots)],
+        names=[name, "known", "doc", "place"],
     )
 
 
@@ -76,7 +84,7 @@ def _shared_places(rows: DataFrame, name: str) -> DataFrame:
     alike = Window.partitionBy(name)
     return (
         rows.withColumn("leaves", F.count("*").over(alike))
-        .where("leaves > 1")
+        .where("known or leaves > 1")
         .groupBy("doc")
         .agg(F.collect_list("place").alias("places"))
     )
@@ -148,9 +156,9 @@ def remove_repeats(
                 names=["key", "n_words", "n_removed", "kept"],
             )
 
-    forks = _shared_places(named.select("text", "doc").mapInArrow(branches, "branch long, doc long, place int"), "branch")
+    forks = _shared_places(named.select("text", "doc").mapInArrow(branches, "branch long, known boolean, doc long, place int"), "branch")
     deep = named.join(forks, "doc").select("text", "doc", "places", "key")
-    repeats = _shared_places(deep.mapInArrow(windows, "node long, doc long, place int"), "node")
+    repeats = _shared_places(deep.mapInArrow(windows, "node long, known boolean, doc long, place int"), "node")
     kind = named.schema["key"].dataType.simpleString()
     return (
         named.join(repeats, "doc", "left")
