@@ -7,8 +7,8 @@ Three steps keep it small and still exact:
 1. **Signatures.**  If two sets are similar enough, their symmetric difference
    is at most D elements.  Hash the elements into more than D slices, and some
    slice must be the same in both.  Documents that share the digest of a slice
-   are candidates, unless small sketches show that they have too little else
-   in common.
+   are compared with one of them by small sketches.  Those that have little
+   else in common with it are grouped anew by where they differ from it.
 2. **Blocks.**  Candidates that hang together form a family.  A large family is
    cut into blocks, and each pair of blocks is one task of bounded size.
 3. **Product.**  A task accumulates overlap counts over slices of columns and
@@ -37,6 +37,10 @@ from sunwind.llm.grams import gram_hashes, mix, text_pieces, word_hashes
 
 _RANGES = np.arange(64, dtype=np.uint64) << np.uint64(58)
 _COLUMNS = 1 << 15  # n-grams multiplied at a time
+_PLACES = 6  # up to so many differing places, partners are sought by pairs of places
+#: A fixed random number for each place and byte of a sketch; those of empty ranges are the highest.
+_MARKS = mix(np.arange(64 * 256, dtype=np.uint64) + np.uint64(1)).reshape(64, 256) >> np.uint64(1)
+_MARKS[:, 0] |= np.uint64(1 << 63)
 _SEEN = 1 << 18  # digests of sets that a task remembers, to emit copies once
 
 
@@ -201,7 +205,7 @@ def similar_components(
         .select(F.col("node").alias("a"), F.col("first").alias("b"))
         .distinct()
     )
-    candidates = _promising(stored(pairs, "pairs"), signed, percent)
+    candidates = _promising(pairs, signed, percent)
     families = connected_components(candidates)
     roots = connected_components(_links_in_families(docs, text, key, members, families, n, percent, block))
 
@@ -216,23 +220,79 @@ def similar_components(
     )
 
 
+def differing_marks(own: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of places where sketches differ from ``other``, and which of them count.
+
+    Two partners that are both unlike ``other`` have a mark in common.  Small
+    sets differ in at most d places, so the least d + 2 places of both have two
+    in common; each pair of these is a mark.  For large sets a mark is three
+    places, of which two at least differ from ``other``; of 21 such marks,
+    partners share some but for small odds.  Sizes near the limit have both.
+    """
+    differs = own != other
+    places = np.where(differs, _MARKS[np.arange(64), own], np.uint64(2**64 - 1))
+    places = np.sort(places, axis=1)[:, : _PLACES + 2]
+    few = (sizes * (100 - percent) // percent)[:, None]
+    one, two = np.triu_indices(_PLACES + 2, 1)
+    pairs = mix(places[:, one]) + places[:, two]
+    small = (two < few + 2) & (few > 0) & (few <= _PLACES) & (places[:, two] != np.uint64(2**64 - 1))
+    threes = _MARKS[np.arange(63), own[:, :63]].reshape(-1, 21, 3).sum(axis=2)
+    large = (differs[:, :63].reshape(-1, 21, 3).sum(axis=2) >= 2) & (100 * sizes * (100 - percent) > _PLACES * percent * percent)[:, None]
+    return np.hstack([pairs, threes]), np.hstack([small, large])
+
+
 def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches agree in at least half of what the bound asks for.
+    """Pairs whose sketches agree in at least half of what the bound asks for; they connect all similar documents.
 
-    A passage that many documents share makes pairs of documents that have
-    little else in common.  Without them, families stay small.
+    ``pairs`` link the documents of a group with its first.  A passage that
+    many documents share makes groups that have little else in common, and
+    without such links families stay small.  But two documents that are unlike
+    the first may be like each other.  They go on to smaller groups, of those
+    that differ from the first in the same way, until no group is left.
     """
-    sketches = stored(signed.where("sketch is not null").groupBy("node").agg(F.first("sketch").alias("sketch")), "sketches")
+    of_node = signed.where("sketch is not null").groupBy("node")
+    sketches = stored(of_node.agg(F.first("sketch").alias("sketch"), F.first("size").alias("size")), "sketches")
+    apart = (100 - percent) / 100
+    usual = int(64 * apart + 3 * math.sqrt(64 * apart * (1 - apart)))  # places in which sketches of large partners differ
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64) for c in (2, 3))
-            used = (a > 0) | (b > 0)
-            alike = 200 * ((a == b) & used).sum(axis=1) >= percent * used.sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
-
-    ends = [sketches.select(F.col("node").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
-    return pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long")
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64) for c in (3, 4))
+            used = ((a > 0) | (b > 0)).sum(axis=1)
+            same = ((a == b) & (a > 0)).sum(axis=1)
+            differ = np.minimum((100 - percent) * batch.column(5).to_numpy() // percent, usual)
+            # Any partner of a document this close to the first is linked with the first as well.
+            settled = 200 * (same - differ) >= percent * used
+            marks, real = differing_marks(a, b, batch.column(5).to_numpy(), percent)
+            real &= (~settled & (batch.column(6).to_numpy() > 1))[:, None]
+            groups = mix(marks ^ mix(batch.column(2).to_numpy().view(np.uint64))[:, None])[real].view(np.int64)
+            ends = np.cumsum([0, *real.sum(axis=1)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(200 * same >= percent * used), pa.ListArray.from_arrays(ends, groups)],
+                names=["a", "b", "alike", "groups"],
+            )
+
+    ends = [sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), "size")]
+    ends.append(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")))
+    pairs, found = stored(pairs.withColumn("group", F.col("b")), "pairs"), None
+    members = Window.partitionBy("group")
+    while True:
+        counted = pairs.withColumn("others", F.count("*").over(members))
+        sides = counted.join(ends[0], "a").join(ends[1], "b")
+        sides = sides.select("a", "b", "group", "sketch_a", "sketch_b", "size", "others")
+        compared = stored(sides.mapInArrow(compare, "a long, b long, alike boolean, groups array<long>"), "compared")
+        alike = compared.where("alike").select("a", "b")
+        found = alike if found is None else found.union(alike)
+        pairs = stored(
+            compared.select("a", "alike", F.explode("groups").alias("group"))
+            .select("a", F.min("a").over(members).alias("b"), "group", F.min("alike").over(members).alias("linked"))
+            .where("a != b and not linked")  # those all linked with the first are connected already
+            .drop("linked")
+            .distinct(),
+            "pairs",
+        )
+        if pairs.isEmpty():
+            return found
 
 
 def _links_in_families(docs, text, key, members, families, n, percent, block) -> DataFrame:

@@ -48,6 +48,15 @@ def test_components_equal_brute_force(spark, texts):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_short_near_copies_are_found_beside_a_common_passage(spark):
+    greeting = " ".join(f"g{i}" for i in range(7))
+    own = [" ".join(f"{i}x{j}" for j in range(5)) for i in range(3000)]
+    texts = [f"{greeting} {t}" for t in own] + [f"{greeting} {t.rsplit(' ', 1)[0]}" for t in own]
+    for percent in (80, 85):
+        got = near_duplicates.similar_components(_docs(spark, texts), n=3, percent=percent)
+        assert got.where("component_id != doc_id % 3000").count() == 0
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     length = 12
     got = {r.doc_id: r for r in repeated_passages.remove_repeats(_docs(spark, texts), length=length).collect()}
