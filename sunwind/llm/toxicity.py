@@ -44,16 +44,23 @@ class LexiconMatcher(dict):
         super().__init__()
         self.trie: dict = {}
         self.ends: set[tuple[int, str]] = set()
+        self.inner: set[tuple[int, str]] = set()
         for term in terms:
             node = self.trie
             for letter in term.text:
                 node = node.setdefault(letter, {})
             node["stem" if term.stem else "word"] = {}
-            if not term.stem and len(term.text) >= 5:
+            if len(term.text) >= 5:
                 # One edit leaves the first half of a term as it is, or the second.
                 half = len(term.text) // 2
-                self.ends |= {(0, term.text[:half]), (1, term.text[-half:])}
+                self.ends.add((0, term.text[:half]))
+                if term.stem:
+                    # The word goes on after a stem, whose second half has moved by a letter at most.
+                    self.inner |= {(len(term.text) - half + moved, term.text[-half:]) for moved in (-1, 0, 1)}
+                else:
+                    self.ends.add((1, term.text[-half:]))
         self.halves = sorted({len(part) for _, part in self.ends})
+        self.spots = sorted({(start, start + len(part)) for start, part in self.inner})
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(_PUNCTUATION)
@@ -73,10 +80,13 @@ class LexiconMatcher(dict):
         return EXACT if "word" in node else NONE
 
     def _may_be_near(self, word: str) -> bool:
-        return len(word) >= 4 and any((0, word[:n]) in self.ends or (1, word[-n:]) in self.ends for n in self.halves)
+        return len(word) >= 4 and (
+            any((0, word[:n]) in self.ends or (1, word[-n:]) in self.ends for n in self.halves)
+            or any((start, word[start:end]) in self.inner for start, end in self.spots)
+        )
 
     def near(self, word: str) -> bool:
-        """Whether a term of five letters or more is one edit away from ``word``.
+        """Whether a term of five letters or more is one edit away from ``word``, or a stem from a beginning of it.
 
         A state of the automaton is the edit distance of the trie's path so
         far to each beginning of the word; it is dead once all exceed one.
@@ -84,7 +94,7 @@ class LexiconMatcher(dict):
         front = [(self.trie, tuple(range(len(word) + 1)), 0)]
         while front:
             node, state, depth = front.pop()
-            if "word" in node and depth >= 5 and state[-1] <= 1:
+            if depth >= 5 and ("stem" in node or "word" in node and state[-1] <= 1):
                 return True
             for letter, below in node.items():
                 if len(letter) > 1:
