@@ -9,6 +9,7 @@ about abuse is not abuse; terms close to each other count more.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from sunwind.llm.common import bounded_sample, stored
 
 _PUNCTUATION = "\"'`“”„«»‹›‘’()[]{}<>.,;:!?¡¿*_~-–—…|/\\#%&$@+="
+_LETTERS = re.compile(r"[^\W\d_]+")
 _QUOTES = frozenset("\"“”„«»‹›")
 _REMEMBERED = 500_000  # words whose match a task keeps
 NONE, EXACT, NEAR = 0, 1, 2
@@ -64,7 +66,13 @@ class LexiconMatcher(dict):
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(_PUNCTUATION)
-        found = self.exact(bare) or (NEAR if self._may_be_near(bare) and self.near(bare) else NONE)
+        # Terms may be joined by a dash, slash or dots; misspellings may hold digits or symbols.
+        parts = {bare, *_LETTERS.findall(bare)}
+        found = NONE
+        if any(map(self.exact, parts)):
+            found = EXACT
+        elif any(self._may_be_near(part) and self.near(part) for part in parts):
+            found = NEAR
         if len(self) < _REMEMBERED:
             self[word] = found
         return found

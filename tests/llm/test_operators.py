@@ -138,6 +138,11 @@ def test_lexicon_matches_misspelled_forms_of_a_stem():
     assert [matcher[w] for w in ("grumbling", "grunbling", "grmblers", "ggrumbled", "gruXXling")] == [1, 2, 2, 2, 0]
 
 
+def test_lexicon_matches_terms_joined_to_other_words():
+    matcher = toxicity.LexiconMatcher((toxicity.Term("grumbler", False),))
+    assert [matcher[w] for w in ("you/grumbler", "you...grumbler!", "old-grumblr", "grumbl3r", "you/they")] == [1, 1, 2, 2, 0]
+
+
 def test_language_is_told_apart(spark):
     rows = [(i, " ".join(["the thing with that"] * 9) if i % 2 else " ".join(["der schein und auch"] * 9), "en" if i % 2 else "de") for i in range(60)]
     docs = spark.createDataFrame([*rows, (60, None, None), (61, "123 !", "en")], "doc_id long, text string, lang string")
