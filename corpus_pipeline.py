@@ -53,8 +53,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source as often as its weight asks."""
-    mix = stored(mixture.mix_sources(docs, schedules=CURRICULUM).select("doc_id", "taken", "size"), "mixture")
+    """Take each source as often as its weight asks, in the order of the curriculum."""
+    mix = mixture.mix_sources(docs, schedules=CURRICULUM).select("doc_id", "taken", "size", "positions")
+    mix = stored(mix, "mixture")
     return _with_text(mixture.take_mixture(docs, mix))
 
 

@@ -3,8 +3,8 @@
 Each source gets a target in words from its weight, and its documents fill the
 target in whole passes over the source and one part pass.  A schedule says how
 a source's share of training varies over time.  Its integral is the source's
-cumulative demand; inverting the demand at a document's place in the source's
-sequence gives the document's training position, from 0 to 1.
+cumulative demand; inverting the demand at a document's place in what is taken
+of the source gives the document's training position, from 0 to 1, for each pass.
 
 All steps are DataFrame operations.  Running totals over a source go through
 small sums per slot of a hash, so a source with a third of all documents is
@@ -94,7 +94,10 @@ def mix_sources(
 
     ``weights`` and ``schedules`` go round over the sources in code-point order, a null
     source last.  The result has ``key``, ``source``, ``size`` in words,
-    ``source_size``, ``target``, ``taken`` and ``position``.  A source's
+    ``source_size``, ``target``, ``taken``, ``position`` and ``positions``.
+    ``positions`` has one for each pass that takes of the document, and
+    ``position`` is the first, or 1 for a document that comes after the
+    target is met.  A source's
     documents stand in a fixed random order.  Each is taken whole once for
     every full pass that the target holds; the last pass ends within a
     document, which is taken in part, so ``taken`` adds up to the target to
@@ -130,12 +133,19 @@ def mix_sources(
     goal, whole = F.round("target").cast("long"), F.col("source_size")
     passes = F.when(whole > 0, F.floor(goal / whole)).otherwise(0)
     taken = F.col("size") * passes + F.greatest(F.lit(0), F.least(F.col("size"), goal - passes * whole - F.col("start")))
-    place = F.when(whole > 0, F.col("start") / whole).otherwise(0.0)
+    times = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+
+    def when(number: Column) -> Column:
+        place = F.when(F.col("target") > 0, (number * whole + F.col("start")) / F.col("target")).otherwise(0.0)
+        return position(F.least(place, F.lit(1.0)), F.col("turn"), schedules)
+
+    passes_taken = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
     return (
         placed.withColumn("start", start)
+        .withColumn("taken", taken.cast("long"))
         .select(
             F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-            taken.cast("long").alias("taken"), position(place, F.col("turn"), schedules).alias("position"),
+            "taken", when(F.lit(0)).alias("position"), F.transform(passes_taken, when).alias("positions"),
         )
         .repartitionByRange("position", key)
         .sortWithinPartitions("position", key)
@@ -148,8 +158,11 @@ def take_mixture(docs: DataFrame, mixture: DataFrame, text: str = "text", key: s
     A document comes once for each whole time it is taken.  One taken in
     part comes with the words that are taken; one not taken at all is left
     out.  Of rows that share a key, each comes as often as the one taken least.
+    With ``positions`` in the mixture, the rows are in their order.
     """
-    times = mixture.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct("taken", "size")).alias("_mix"))
+    ordered = "positions" in mixture.columns
+    columns = ["taken", "size", *["positions"] * ordered]
+    times = mixture.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*columns)).alias("_mix"))
     times = beside(stored(times, "times"))
     size, taken = F.col("_mix.size"), F.col("_mix.taken")
     whole = F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int")
@@ -158,6 +171,10 @@ def take_mixture(docs: DataFrame, mixture: DataFrame, text: str = "text", key: s
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words").cast("string"), F.lit("}+"))
     cut = F.when(F.col("_words") < size, F.regexp_substr(F.col(f"_doc.`{text}`"), first_words))
     rows = docs.select(F.struct("*").alias("_doc")).join(times, F.col(f"_doc.`{key}`") == F.col("_key"))
-    return rows.withColumn("_words", F.explode(turns)).select(
+    rows = rows.select("*", F.posexplode(turns).alias("_pass", "_words"))
+    if ordered:
+        rows = rows.withColumn("_position", F.col("_mix.positions")[F.col("_pass")])
+        rows = rows.repartitionByRange("_position", "_key").sortWithinPartitions("_position", "_key")
+    return rows.select(
         *[cut.otherwise(F.col(f"_doc.`{c}`")).alias(c) if c == text else F.col(f"_doc.`{c}`") for c in docs.columns]
     )

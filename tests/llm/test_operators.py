@@ -89,6 +89,21 @@ def test_mixture_reaches_its_targets(spark, texts):
     assert sum(len(r.text.split()) for r in taken.collect()) == mix.taken.sum()
 
 
+def test_sources_follow_their_schedules_in_every_pass(spark):
+    # 3,000 documents of ten words; "a" is taken about one and a half times, "b" by half.
+    docs = _docs(spark, [f"{i} " * 10 for i in range(3000)], ["ab"[i % 2] for i in range(3000)])
+    schedules = (((0.0, 0.5), (1.0, 1.5)), ((0.0, 1.5), (1.0, 0.5)))
+    mix = mixture.mix_sources(docs, weights=(3, 1), share=1.0, schedules=schedules)
+    times = mix.select("source", F.explode("positions").alias("at")).toPandas()
+    for source, low, slope in (("a", 0.5, 1), ("b", 1.5, -1)):
+        at = times[times.source == source]["at"]
+        for end in (0.25, 0.5, 0.75, 1.0):
+            assert (at <= end).mean() == pytest.approx(low * end + slope * end * end / 2, abs=0.01)
+    taken = [int(r.text.split()[0]) for r in mixture.take_mixture(docs, mix).collect()]
+    half = len(taken) // 2
+    assert sum(i % 2 for i in taken[:half]) > 1.5 * sum(i % 2 for i in taken[half:])
+
+
 def test_packing_keeps_every_token_and_fills_sequences():
     lengths = np.sort(np.random.default_rng(1).integers(1, 101, 3000))[::-1]
     sequence, offset = packing.place_pieces(lengths, 100)
