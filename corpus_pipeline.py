@@ -53,10 +53,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source as often as its weight asks, in the order of the curriculum."""
-    mix = mixture.mix_sources(docs, schedules=CURRICULUM).select("doc_id", "taken", "size", "positions")
-    mix = stored(mix, "mixture")
-    return _with_text(mixture.take_mixture(docs, mix))
+    """Take each source as often as its weight asks, in the order of the curriculum.
+
+    Rows are told apart by a digest of id, source and text, as several may lack an id.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    mix = mixture.mix_sources(rows, key="_row", schedules=CURRICULUM).select("_row", "taken", "size", "positions")
+    return _with_text(mixture.take_mixture(rows, stored(mix, "mixture"), key="_row").drop("_row"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -170,7 +170,7 @@ def take_mixture(docs: DataFrame, mixture: DataFrame, text: str = "text", key: s
     turns = F.concat(F.array_repeat(size, whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words").cast("string"), F.lit("}+"))
     cut = F.when(F.col("_words") < size, F.regexp_substr(F.col(f"_doc.`{text}`"), first_words))
-    rows = docs.select(F.struct("*").alias("_doc")).join(times, F.col(f"_doc.`{key}`") == F.col("_key"))
+    rows = docs.select(F.struct("*").alias("_doc")).join(times, F.col(f"_doc.`{key}`").eqNullSafe(F.col("_key")))
     rows = rows.select("*", F.posexplode(turns).alias("_pass", "_words"))
     if ordered:
         rows = rows.withColumn("_position", F.col("_mix.positions")[F.col("_pass")])

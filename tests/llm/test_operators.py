@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sunwind.llm import fingerprints, html_text, language, mixture, near_duplicates, nearest, packing, repeated_passages, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -104,6 +105,15 @@ def test_sources_follow_their_schedules_in_every_pass(spark):
     assert sum(i % 2 for i in taken[:half]) > 1.5 * sum(i % 2 for i in taken[half:])
 
 
+def test_mixture_keeps_documents_without_an_id(spark):
+    docs = _docs(spark, ["one two", "three four five", "six"]).withColumn("doc_id", F.expr("nullif(nullif(doc_id, 0), 1)"))
+    taken = corpus_pipeline.mixed_to_weights(spark, docs, "")
+    assert taken.columns == docs.columns
+    assert {"one two", "three four five", "six"} <= {r.text for r in taken.collect()}
+    mix = mixture.mix_sources(docs)
+    assert mixture.take_mixture(docs, mix).where("doc_id is null").count() >= 2
+
+
 def test_packing_keeps_every_token_and_fills_sequences():
     lengths = np.sort(np.random.default_rng(1).integers(1, 101, 3000))[::-1]
     sequence, offset = packing.place_pieces(lengths, 100)
