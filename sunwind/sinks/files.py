@@ -56,10 +56,10 @@ def sink_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("site",))
     )
 
 
-def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV export at ``path``: a header row, UTF-8, null as an empty field.
 
-    With ``single_file`` all rows go to one file, written by one task after
+    All tasks write part files.  With ``single_file`` all rows go to one file, written by one task after
     the upstream stages ran in parallel (a shuffle into one partition, not a
     ``coalesce`` that would pull the whole computation into that task).
     """

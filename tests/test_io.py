@@ -69,7 +69,7 @@ def test_sink_csv_single_file_round_trip(spark, odd_obs, scratch):
     out = f"{scratch}/csv"
     gold = to_gold(odd_obs)
     sink_csv(gold.limit(2), out)
-    sink_csv(gold, out)
+    sink_csv(gold, out, single_file=True)
     files = glob.glob(_local(out) + "/*.csv")
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
@@ -78,6 +78,11 @@ def test_sink_csv_single_file_round_trip(spark, odd_obs, scratch):
     assert_same_rows(back, gold.toPandas(), rel=0, abs_=0)
 
 
+def test_sink_csv_writes_part_files_from_all_tasks(spark, scratch):
+    sink_csv(spark.range(0, 100, 1, 4), f"{scratch}/csv")
+    assert len(glob.glob(_local(f"{scratch}/csv") + "/*.csv")) == 4
+
+
 def test_csv_tree_skips_other_files_and_reads_all_depths(spark, lake, scratch):
     gold = to_gold(spark.read.parquet(f"{lake}/observations.parquet"))
     root = f"{scratch}/tree"
