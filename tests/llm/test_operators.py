@@ -153,6 +153,11 @@ def test_main_text_of_a_page():
     assert html_text.page_blocks(None) == []
 
 
+def test_headings_are_not_cut_for_their_ids():
+    page = "<article><h2 id=related-work>Related work</h2><p>One<h3 id=discussion>Discussion</h3><p>Two</article>"
+    assert [text for _, text in html_text.page_blocks(page)] == ["Related work", "One", "Discussion", "Two"]
+
+
 def test_lexicon_matches_misspellings():
     matcher = toxicity.LexiconMatcher((toxicity.Term("grumbler", False), toxicity.Term("snark", True)))
     assert [matcher[w] for w in ("grumbler,", "grumbl3r", "grumblr", "snarkily", "grumpy")] == [1, 2, 2, 1, 0]
