@@ -29,13 +29,26 @@ def to_double(text: Column) -> Column:
     return F.when(F.abs(value) != F.lit(_INFINITY), value)
 
 
+def _whole_of_exponent(number: Column) -> Column:
+    """The integral part of a number with an exponent, by moving the decimal point in its digits.
+
+    Null above 19 digits, more than any integral type holds.
+    """
+    power = F.regexp_extract(number, "[eE][+]?(-?[0-9]+)$", 1)
+    shift = F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -(10**6)).otherwise(10**6))
+    whole, part = (F.regexp_extract(number, "^[+-]?([0-9]*)[.]?([0-9]*)", i) for i in (1, 2))
+    digits = F.ltrim(F.concat(whole, part), F.lit("0"))
+    point = shift + F.length(digits) - F.length(part)
+    text = F.when((digits == "") | (point <= 0), "0").when(point <= 19, F.rpad(F.substr(digits, F.lit(1), point), point, F.lit("0")))
+    return F.concat(F.when(number.startswith("-"), "-").otherwise(""), text)
+
+
 def to_integral(text: Column, target: str) -> Column:
     """Text to an integral type, truncating toward zero; null when out of range."""
     number = _numeric_text(text)
     whole = F.regexp_replace(number, r"[.].*$", "")
     plain = F.when(whole.rlike("[0-9]"), whole).otherwise("0").try_cast(target)
-    scaled = number.try_cast("decimal(38,9)").try_cast(target)
-    return F.when(number.rlike("[eE]"), scaled).when(number.isNotNull(), plain)
+    return F.when(number.rlike("[eE]"), _whole_of_exponent(number).try_cast(target)).when(number.isNotNull(), plain)
 
 
 def to_long(text: Column) -> Column:

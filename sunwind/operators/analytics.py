@@ -15,6 +15,7 @@ from sunwind.config import DEFAULT_RULES, FALLBACK_ZONE, ScoreRules
 from sunwind.functions.calendar import calendar_of, wall_clock
 from sunwind.functions.scores import is_daylight, solar_score
 from sunwind.functions.stats import ci_half_width, exact_mean, ols_slope, pair_count, pearson
+from sunwind.schemas import GOLD_COLUMNS
 
 # --- filters and projections -------------------------------------------------
 
@@ -344,6 +345,38 @@ def extreme_days(daily: DataFrame) -> DataFrame:
     return extremes.select("site", "metric", "extreme", "day", "value")
 
 
+def solar_extremes_local(
+    observations: DataFrame, registry: DataFrame, rules: ScoreRules = DEFAULT_RULES
+) -> DataFrame:
+    """Best and worst day per site by mean solar score, with days and daylight hours in the site's own zone."""
+    local = with_local_calendar(observations.where(F.col("dt").isNotNull()), registry)
+    score = solar_score(F.col("hour"), F.col("temp"), F.col("clouds"), rules)
+    scored = local.select("site", "day", score.alias("solar_score"), F.lit(None).cast("double").alias("wind_score"))
+    return extreme_days(daily_scores(scored, rules.digits)).where("metric = 'solar'").select("site", "extreme", "day", "value")
+
+
+def current_potential(gold: DataFrame) -> DataFrame:
+    """Each site's newest gold row, as a whole; rows without a site or a time don't count."""
+    newest = F.max_by(F.struct(*GOLD_COLUMNS), "dt").alias("_row")
+    timed = gold.where(F.col("site").isNotNull() & F.col("dt").isNotNull())
+    return timed.groupBy("site").agg(newest).select(*[F.col(f"_row.{c}").alias(c) for c in GOLD_COLUMNS])
+
+
+def rank_sites(gold: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
+    """Sites by mean daylight solar score and by mean wind score; equal means share a rank, null means have none."""
+    day_score = F.when(_daylight(rules), F.col("solar_score"))
+    means = gold.select("site", day_score.alias("_solar"), F.col("wind_score").alias("_wind")).groupBy("site").agg(
+        exact_mean(F.col("_solar"), rules.digits).alias("mean_solar"),
+        exact_mean(F.col("_wind"), rules.digits).alias("mean_wind"),
+    )
+
+    def place(mean: str):
+        # The ranking covers one row per site.
+        return F.when(F.col(mean).isNotNull(), F.rank().over(Window.orderBy(F.col(mean).desc_nulls_last())))
+
+    return means.withColumns({"solar_rank": place("mean_solar"), "wind_rank": place("mean_wind")})
+
+
 __all__ = [
     "busiest_site",
     "calendar_local_zone",
@@ -352,14 +385,17 @@ __all__ = [
     "cloud_solar_points",
     "cloud_solar_regression",
     "condition_correlations",
+    "current_potential",
     "daily_scores",
     "extreme_days",
     "filter_daylight",
     "filter_site",
     "local_hour_profile",
     "preview",
+    "rank_sites",
     "solar_by_hour",
     "solar_by_month",
+    "solar_extremes_local",
     "solar_hour_month_profile",
     "table_shape",
     "top_days",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sunwind.functions.calendar import wall_clock
 
@@ -42,3 +43,25 @@ def site_coverage(observations: DataFrame, registry: DataFrame) -> DataFrame:
         "first_day",
         "last_day",
     )
+
+
+def reporting_gaps(observations: DataFrame, longest: int = 86_400) -> DataFrame:
+    """Periods of more than ``longest`` seconds without a reading of a site, those that still last included.
+
+    Time is cut into spans of that length.  No such gap fits into one span, so
+    the first and last reading of each span tell all gaps, and a site with
+    most of the readings is as small a job as any other.  A site's gap still
+    lasts when the newest reading of all sites is that much newer than its own.
+    """
+    timed = observations.where(F.col("dt").isNotNull())
+    spans = timed.groupBy("site", F.floor(F.col("dt") / longest).alias("_span")).agg(
+        F.min("dt").alias("_first"), F.max("dt").alias("_last")
+    )
+    newest = timed.agg(F.max("dt")).scalar()
+    following = F.lead("_first").over(Window.partitionBy("site").orderBy("_span"))
+    gaps = spans.withColumns({"_next": following, "_newest": newest})
+    seconds = F.coalesce("_next", "_newest") - F.col("_last")
+    return gaps.where(seconds > longest).select(
+        "site", wall_clock(F.col("_last")).alias("gap_start"), wall_clock(F.col("_next")).alias("gap_end"),
+        seconds.alias("gap_seconds"),
+    )

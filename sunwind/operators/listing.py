@@ -105,12 +105,9 @@ def archive_names(listing: DataFrame, stamp: datetime) -> DataFrame:
     )
 
 
-def archive_plan(
-    registry: DataFrame, listing: DataFrame, archived: DataFrame, stamp: datetime
-) -> DataFrame:
-    """What one archiving run copies: each site's newest object unless history already holds it."""
-    newest = latest_file(list_landed_files(registry, listing))
-    todo = archived_match(newest, archived, "left_anti")
+def copy_plan(files: DataFrame, archived: DataFrame, stamp: datetime) -> DataFrame:
+    """Which of the files history lacks at their current time, with the names their copies get."""
+    todo = archived_match(files, archived, "left_anti")
     name = archive_name(F.col("path"), stamp)
     return todo.select(
         "site",
@@ -120,3 +117,10 @@ def archive_plan(
         F.concat(F.lit("history/"), F.col("site"), F.lit("/"), name).alias("archive_path"),
         *[c for c in todo.columns if c not in ("site", "path", "modified_at")],
     )
+
+
+def archive_plan(
+    registry: DataFrame, listing: DataFrame, archived: DataFrame, stamp: datetime
+) -> DataFrame:
+    """What one archiving run copies: each site's newest object unless history already holds it."""
+    return copy_plan(latest_file(list_landed_files(registry, listing)), archived, stamp)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunwind.functions.convert import CONVERTERS
-from sunwind.operators.normalize import is_blank, is_json_object, numbers_as_text, with_parsed
+from sunwind.operators.normalize import as_written, is_blank, is_json_object, numbers_as_text, with_parsed
 from sunwind.schemas import FIELD_MAP, MEASUREMENT_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 
 
@@ -23,7 +23,7 @@ def _nested(data: Column, path: str) -> Column:
     leaf = data
     for part in path.split("."):
         leaf = leaf.getField(part)
-    return leaf
+    return as_written(leaf)
 
 
 PAYLOAD = "_payload"
@@ -41,8 +41,8 @@ def decoded_columns(payload: Column) -> dict[str, Column]:
     out = {}
     for name, path in FIELD_MAP.items():
         convert = CONVERTERS[name]
-        out[name] = F.coalesce(convert(payload.getField(name)), convert(_nested(nested, path)))
-    out["site"] = F.coalesce(payload.getField("source_stream"), nested.getField("source_stream"))
+        out[name] = F.coalesce(convert(as_written(payload.getField(name))), convert(_nested(nested, path)))
+    out["site"] = F.coalesce(as_written(payload.getField("source_stream")), as_written(nested.getField("source_stream")))
     return out
 
 

@@ -42,8 +42,17 @@ _BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-
 
 
 def numbers_as_text(json: Column) -> Column:
-    """The JSON text with every number in quotes, so that it is read exactly as written."""
-    return F.regexp_replace(json, _BARE_NUMBER, r'$1"$2"')
+    """The JSON text with every number as a marked string, so that its characters survive the parser."""
+    return F.regexp_replace(json, _BARE_NUMBER, r'$1"\\u0001$2"')
+
+
+def as_written(leaf: Column) -> Column:
+    """The text of a parsed leaf without the marks of its numbers; those inside lists and objects lose their quotes."""
+    return (
+        F.when(leaf.startswith("\x01"), F.substr(leaf, F.lit(2)))
+        .when(leaf.rlike(r"^[\[{]"), F.regexp_replace(leaf, r'"\\u0001([^"]*)"', "$1"))
+        .otherwise(leaf)
+    )
 
 
 def parse_envelope(body: Column) -> Column:
@@ -59,7 +68,7 @@ def leaves_of(envelope: Column) -> dict[str, Column]:
         leaf = data
         for part in path.split("."):
             leaf = leaf.getField(part)
-        out[name] = leaf
+        out[name] = as_written(leaf)
     return out
 
 
@@ -117,12 +126,12 @@ def tag_site(lines: DataFrame, site: str | Column | None = None, path: str = "fi
     return lines.withColumn("site", value)
 
 
-def refine_lines(lines: DataFrame, body: str = "value", site: str = "site") -> DataFrame:
-    """Typed observations, one per non-blank line; lines that are not objects give null measurements."""
+def refine_lines(lines: DataFrame, body: str = "value", site: str = "site", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns and typed observations, one row per non-blank line; lines that are not objects give null measurements."""
     parsed = with_parsed(non_blank(lines, body), parse_envelope(F.col(body)))
     typed = convert_leaves(leaves_of(F.col(PARSED)))
     return parsed.select(
-        *[typed[c].alias(c) for c in MEASUREMENT_COLUMNS], F.col(site).cast("string").alias("site")
+        *keep, *[typed[c].alias(c) for c in MEASUREMENT_COLUMNS], F.col(site).cast("string").alias("site")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunwind.operators import analytics as A
 from sunwind.operators.bootstrap import solar_hour_bootstrap_band as bootstrap_band
+from sunwind.operators.coverage import reporting_gaps as gaps_of
 from sunwind.operators.coverage import site_coverage as coverage_of
 from sunwind.operators.gold import calendar_columns as calendar_of_dt
 from sunwind.operators.gold import solar_scores, to_gold, wind_scores
@@ -320,6 +321,58 @@ EXTREME_DAYS_SQL = DAILY_SQL + " UNION ALL ".join(
 )
 
 
+def rank_sites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return A.rank_sites(gold_of(spark, lake_dir))
+
+
+RANK_SITES_SQL = GOLD_SQL + f""", means AS (
+  SELECT site, {_mean_sql("CASE WHEN hour BETWEEN 7 AND 18 THEN solar_score END")} AS mean_solar,
+         {_mean_sql('wind_score')} AS mean_wind FROM gold GROUP BY site)
+SELECT site, mean_solar, mean_wind,
+       CASE WHEN mean_solar IS NOT NULL THEN CAST(rank() OVER (ORDER BY mean_solar DESC NULLS LAST) AS INTEGER) END
+         AS solar_rank,
+       CASE WHEN mean_wind IS NOT NULL THEN CAST(rank() OVER (ORDER BY mean_wind DESC NULLS LAST) AS INTEGER) END
+         AS wind_rank
+FROM means
+"""
+
+
+def daily_extremes_local_zone(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Best and worst solar day per site, by the site's own calendar."""
+    return A.solar_extremes_local(read_table(spark, lake_dir, "observations"), read_table(spark, lake_dir, "site_registry"))
+
+
+DAILY_EXTREMES_LOCAL_ZONE_SQL = f"""
+WITH loc AS (
+  SELECT o.*, timezone(coalesce(r.zone, 'Etc/UTC'), to_timestamp(o.dt)) AS observed_at
+  FROM observations o LEFT JOIN site_registry r ON o.site = r.site WHERE o.dt IS NOT NULL
+), scored AS (
+  SELECT site, CAST(observed_at AS DATE) AS day,
+         CASE WHEN hour(observed_at) BETWEEN 7 AND 18 THEN round(8e-1 * temp - 2e-1 * clouds, 2) + 0e0
+              ELSE 0e0 END AS solar_score FROM loc
+), daily AS (SELECT site, day, {_mean_sql('solar_score')} AS value FROM scored GROUP BY site, day),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY value DESC, day) AS b,
+                  row_number() OVER (PARTITION BY site ORDER BY value, day) AS w
+           FROM daily WHERE value IS NOT NULL)
+SELECT site, 'best' AS extreme, day, value FROM ranked WHERE b = 1
+UNION ALL SELECT site, 'worst', day, value FROM ranked WHERE w = 1
+"""
+
+
+def reporting_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every period of more than a day in which a site sent nothing."""
+    return gaps_of(read_table(spark, lake_dir, "observations"))
+
+
+REPORTING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT site, dt FROM observations WHERE dt IS NOT NULL),
+n AS (SELECT site, dt, lead(dt) OVER (PARTITION BY site ORDER BY dt) AS nxt, (SELECT max(dt) FROM t) AS newest FROM t)
+SELECT site, make_timestamp(dt * 1000000) AS gap_start, make_timestamp(nxt * 1000000) AS gap_end,
+       coalesce(nxt, newest) - dt AS gap_seconds
+FROM n WHERE coalesce(nxt, newest) - dt > 86400
+"""
+
+
 def solar_hour_bootstrap_band(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Hourly daylight solar mean per site with a 1,000-resample bootstrapped 95% band."""
     return bootstrap_band(gold_of(spark, lake_dir))

@@ -7,12 +7,14 @@ table rather than recomputing the plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwind.config import DEFAULT_RULES, DEFAULT_ZONE, ScoreRules
 from sunwind.operators.gold import to_gold
 from sunwind.operators.normalize import dedupe, drop_incomplete, refine_lines, SURVIVOR_ORDER
+from sunwind.operators.screening import KEPT, screen
 from sunwind.schemas import GOLD_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA
 from sunwind.sinks.files import sink_csv, sink_parquet, sink_partitioned
 from sunwind.sources.files import scan_optional, scan_parquet, scan_stream_output
@@ -44,6 +46,21 @@ def refine_history(
     return scan_parquet(spark, refined_path, OBSERVATION_SCHEMA)
 
 
+def screen_observations(spark: SparkSession, refined_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Split the refined table into a clean table and a quarantine table with the reason.
+
+    Returns all rows with their ``status``, read back from both.  The ranked
+    rows are kept on the executors' disks between the two writes; what an
+    executor loses is computed again.
+    """
+    screened = screen(scan_parquet(spark, refined_path, OBSERVATION_SCHEMA)).persist(StorageLevel.DISK_ONLY)
+    sink_parquet(screened.where(F.col("status") == KEPT).drop("status"), clean_path)
+    sink_parquet(screened.where(F.col("status") != KEPT), quarantine_path)
+    screened.unpersist()
+    clean = scan_parquet(spark, clean_path, OBSERVATION_SCHEMA).withColumn("status", F.lit(KEPT))
+    return clean.union(spark.read.parquet(quarantine_path).select(*clean.columns))
+
+
 def score_gold(
     spark: SparkSession,
     refined_path: str,

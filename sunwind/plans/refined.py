@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunwind.operators import forecast
 from sunwind.operators import listing as L
+from sunwind.operators.distributions import daily_summaries, monthly_distributions
+from sunwind.operators.gold import to_gold
 from sunwind.operators.normalize import dedupe_observations as dedupe_rows
 from sunwind.operators.normalize import drop_incomplete as complete_rows
 from sunwind.plans.batch import score_gold as score_job
+from sunwind.plans.batch import screen_observations as screen_job
 from sunwind.session import run_folder
 from sunwind.sources.files import scan_parquet as read_refined
 from sunwind.sources.tables import read_table, table_path
@@ -54,6 +58,41 @@ def score_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     return score_job(spark, table_path(lake_dir, "observations"), f"{out}/gold", f"{out}/gold_csv")
 
 
+def screen_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Screen the lake's refined table into new clean and quarantine tables; all rows with their status."""
+    out = run_folder(spark, "screen_observations")
+    return screen_job(spark, table_path(lake_dir, "observations"), f"{out}/clean", f"{out}/quarantine")
+
+
+SCREEN_OBSERVATIONS_SQL = """
+SELECT dt, lat, lon, temp, humidity, wind_speed, clouds, site,
+       coalesce(fault, CASE WHEN row_number() OVER (PARTITION BY site, dt, fault ORDER BY lat NULLS LAST,
+         lon NULLS LAST, temp NULLS LAST, humidity NULLS LAST, wind_speed NULLS LAST, clouds NULLS LAST) = 1
+         THEN 'kept' ELSE 'repeated' END) AS status
+FROM (SELECT *, CASE WHEN site IS NULL OR dt IS NULL THEN 'incomplete'
+        WHEN coalesce(temp < -273.15, false) OR coalesce(NOT isfinite(temp), false)
+          OR coalesce(humidity NOT BETWEEN 0 AND 100, false) OR coalesce(clouds NOT BETWEEN 0 AND 100, false)
+          OR coalesce(wind_speed < 0, false) OR coalesce(NOT isfinite(wind_speed), false)
+          OR coalesce(NOT isfinite(lat) OR abs(lat) > 90, false)
+          OR coalesce(NOT isfinite(lon) OR abs(lon) > 180, false) THEN 'impossible' END AS fault
+      FROM observations)
+"""
+
+
+def forecast_solar(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Solar potential of every site and daylight hour of December 2024, learned from what was seen before."""
+    first, last = date(2024, 12, 1), date(2024, 12, 31)
+    gold = to_gold(read_table(spark, lake_dir, "observations"))
+    return forecast.forecast_solar(forecast.fit_solar(gold, read_table(spark, lake_dir, "site_registry"), first), first, last)
+
+
+def score_distributions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Monthly percentiles of both scores, made from daily summaries that are stored first."""
+    summaries = f"{run_folder(spark, 'score_distributions')}/daily"
+    daily_summaries(to_gold(read_table(spark, lake_dir, "observations"))).write.parquet(summaries)
+    return monthly_distributions(spark.read.parquet(summaries))
+
+
 def list_landed_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     listing = read_table(spark, lake_dir, "landed_files").select("site", "path", "modified_at")
     return L.list_landed_files(read_table(spark, lake_dir, "site_registry"), listing)

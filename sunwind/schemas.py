@@ -135,7 +135,7 @@ ARCHIVE_LOG_SCHEMA = StructType(
         StructField("source_mtime", LongType()),
         StructField("archived_at", TimestampType()),
         StructField("size_bytes", LongType()),
-        StructField("stored_in", StringType()),  # the copy's folder below the history root
+        StructField("copied_by", StringType()),  # the copying step that wrote the file
     ]
 )
 

@@ -56,6 +56,17 @@ def sink_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("site",))
     )
 
 
+def replace_partitions(df: DataFrame, path: str, by: tuple[str, ...] = ("site",)) -> None:
+    """Replace the folders of the values that ``df`` holds and leave all others as they are."""
+    (
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
+
+
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV export at ``path``: a header row, UTF-8, null as an empty field.
 

@@ -35,6 +35,9 @@ PAIRS = [
     ("calmest_day", "CALMEST_DAY_SQL"),
     ("extreme_days", "EXTREME_DAYS_SQL"),
     ("site_coverage", "SITE_COVERAGE_SQL"),
+    ("rank_sites", "RANK_SITES_SQL"),
+    ("daily_extremes_local_zone", "DAILY_EXTREMES_LOCAL_ZONE_SQL"),
+    ("reporting_gaps", "REPORTING_GAPS_SQL"),
 ]
 
 

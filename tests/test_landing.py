@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sunwind.functions.convert import to_long
 from sunwind.operators import messages as M
 from sunwind.operators import normalize as N
 from sunwind.plans import landing as L
+from sunwind.plans import refined as R
 from sunwind.plans import topic as T
 from sunwind.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from sunwind.testing import assert_same_rows, run_sql
@@ -20,6 +22,9 @@ PAIRS = [
     (T, "decode_messages", "DECODE_MESSAGES_SQL"),
     (T, "undecodable_messages", "UNDECODABLE_MESSAGES_SQL"),
     (T, "batch_stream_overlap", "BATCH_STREAM_OVERLAP_SQL"),
+    (T, "compare_stream_batch", "COMPARE_STREAM_BATCH_SQL"),
+    (T, "apply_backfill", "APPLY_BACKFILL_SQL"),
+    (R, "screen_observations", "SCREEN_OBSERVATIONS_SQL"),
 ]
 
 
@@ -148,3 +153,19 @@ def test_values_with_more_than_one_object_are_malformed(spark):
     values = spark.createDataFrame([("42 43",), ('{"a":1}}',), ("42",), ("{}",)], "value string")
     reasons = [r[0] for r in values.select(M.undecodable_reason(F.col("value"))).collect()]
     assert reasons == ["malformed", "malformed", "not_object", "no_fields"]
+
+
+def test_lists_and_objects_keep_their_text(spark):
+    body = '{"_airbyte_raw_id":7,"_airbyte_data":{"main":{"temp":[1,2.50,"3"],"humidity":{"a":-1}},"dt":5}}'
+    flat = N.flatten_envelope(spark.createDataFrame([(1, body)], "line_id long, body string")).first()
+    assert (flat.temp, flat.humidity, flat.dt) == ('[1,2.50,"3"]', '{"a":-1}', "5")
+
+
+def test_exponents_truncate_toward_zero(spark):
+    texts = {
+        "6.09999999999e1": 60, "-6.09999999999e1": -60, "1e5": 100000, "1234e-2": 12, "99e-2": 0, "0.00012345E6": 123,
+        "9223372036854775807e0": 2**63 - 1, "9223372036854775808e0": None, "1e99": None, "0e99": 0, "1e-99999999999": 0,
+        ".5e1": 5, "7.e0": 7, "e1": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_long(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

@@ -4,13 +4,16 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sunwind.cli import landing_listing
 from sunwind.functions.naming import stamp_text
 from sunwind.operators import listing as L
 from sunwind.plans import refined as R
-from sunwind.plans.archive import archive_snapshot
+from sunwind.plans import archive
+from sunwind.plans.archive import archive_snapshot, copied_lines
+from sunwind.sinks import objects as objects_module
 from sunwind.sources.history import scan_jsonl
 from sunwind.testing import assert_same_rows, run_sql
 
@@ -55,27 +58,89 @@ def test_listing_queries_match_duckdb_sql(spark, lake_odd):
         assert_same_rows(got, want)
 
 
-def test_archiver_copies_newest_and_rerun_adds_nothing(spark, scratch):
+def _land(store, name, lines, packed=True):
+    os.makedirs(os.path.dirname(f"{store}/{name}"), exist_ok=True)
+    with (gzip.open if packed else open)(f"{store}/{name}", "wt") as fh:
+        fh.writelines(f"{line}\n" for line in lines)
+
+
+def _envelope(number):
+    # A made-up line for the test.
+    return '{"_airbyte_raw_id":"r1","_airbyte_extracted_at":1,"_airbyte_data":{"dt":%d}}' % number
+
+
+@pytest.fixture()
+def store(scratch):
     store = os.path.join(scratch.replace("file:", ""), "store")
     for site, name in [("south", "a"), ("south", "b"), ("north", "c"), ("north", "d")]:
-        os.makedirs(f"{store}/landing/{site}", exist_ok=True)
-        with gzip.open(f"{store}/landing/{site}/{name}.jsonl.gz", "wt") as fh:
-            # Made-up envelope lines for the test.
-            fh.write('{"_airbyte_raw_id":"r1","_airbyte_extracted_at":1,"_airbyte_data":{"dt":%d}}\n' % ord(name))
-            fh.write("\n")
-    registry = spark.createDataFrame(REGISTRY, "site string, landing_prefix string")
+        _land(store, f"landing/{site}/{name}.jsonl.gz", [_envelope(ord(name)), ""])
+    return store
+
+
+def _registry(spark):
+    return spark.createDataFrame(REGISTRY, "site string, landing_prefix string")
+
+
+def test_archiver_copies_newest_and_rerun_adds_nothing(spark, scratch, store):
     log = f"{scratch}/log"
-    args = (registry, _listing(spark), log, store, f"{store}/history", STAMP)
-    first = archive_snapshot(spark, *args).collect()
+    args = (_registry(spark), _listing(spark), log, store, f"{store}/history", STAMP)
+    copied = archive_snapshot(spark, *args)
+    first = copied.collect()
     assert sorted((r["site"], r["archive_name"]) for r in first) == [
         ("north", "20240102T030405Z_c.jsonl.gz"), ("south", "20240102T030405Z_a.jsonl.gz")]
     assert sorted(r["archive_path"] for r in first)[0] == "history/north/20240102T030405Z_c.jsonl.gz"
-    assert all(os.path.isdir(f"{store}/history/{r['stored_in']}") for r in spark.read.parquet(log).collect())
+    for r in first:
+        assert [x.value for x in spark.read.text(f"{store}/{r['archive_path']}").collect()][1:] == [""]
+    lines = copied_lines(spark, copied, f"{store}/history").collect()
+    assert sorted((r.archive_path, r.site, r.body, r.raw_id, r.extracted_at, r["data"]["dt"]) for r in lines) == sorted(
+        (r["archive_path"], r["site"], _envelope(n), "r1", 1, str(n)) for r, n in zip(sorted(first), (99, 97)))
     assert archive_snapshot(spark, *args).count() == 0
     envelopes = scan_jsonl(spark, f"{store}/history").collect()
     assert sorted((r["site"], r["data"]["dt"]) for r in envelopes) == [("north", "99"), ("south", "97")]
 
 
+def test_odd_objects_are_copied_whole(spark, scratch, store):
+    _land(store, "landing/east/x [1]{2}.jsonl.gz.tmp", ["  one ", "one", "tw"], packed=False)
+    _land(store, "landing/south/z.jsonl.gz", [])
+    rows = [("east", "landing/east/x [1]{2}.jsonl.gz.tmp", _ts(1)), ("south", "landing/south/z.jsonl.gz", _ts(999))]
+    listing = spark.createDataFrame(rows, "site string, path string, modified_at timestamp")
+    copied = archive_snapshot(spark, _registry(spark), listing, f"{scratch}/log", store, f"{store}/history", STAMP)
+    assert copied.count() == 2
+    lines = copied_lines(spark, copied, f"{store}/history").collect()
+    assert sorted(r.body for r in lines) == ["  one ", "one", "tw"]
+
+
+@pytest.mark.parametrize("cut", ["before the log", "before the moves", "between the moves"])
+def test_a_load_that_was_cut_off_goes_on(spark, scratch, store, monkeypatch, cut):
+    args = [_registry(spark), _listing(spark), f"{scratch}/log", store, f"{store}/history", f"{scratch}/refined", f"{scratch}/gold"]
+    calls = []
+
+    def fail_in_second_step(spark, staging, root, objects, again=False):
+        calls.append(staging)
+        if len(calls) == 2 and cut != "before the log":
+            if cut == "between the moves":
+                objects_module.move_objects(spark, staging, root, objects[:1], again)
+            raise RuntimeError("cut off")
+        objects_module.move_objects(spark, staging, root, objects, again)
+
+    def fail_to_stage(lines, staging, compressed):
+        objects_module.stage_objects(lines, staging, compressed)
+        if calls:
+            raise RuntimeError("cut off")
+
+    monkeypatch.setattr(archive, "move_objects", fail_in_second_step)
+    if cut == "before the log":
+        monkeypatch.setattr(archive, "stage_objects", fail_to_stage)
+    with pytest.raises(RuntimeError, match="cut off"):
+        archive.load_lake(spark, *args, STAMP, files_per_step=2)
+    monkeypatch.undo()
+    later = STAMP + dt.timedelta(days=1)
+    gold = archive.load_lake(spark, *args, later, files_per_step=2)
+    assert sorted(r.dt for r in gold.collect()) == [ord(c) for c in "abcd"]
+    assert archive_snapshot(spark, *args[:5], later).count() == 0
+    assert spark.read.parquet(f"{scratch}/log").count() == 4
+
+
 def test_landing_keys_start_below_the_root(spark, scratch):
     root = scratch.replace("file:", "") + "/landing/lake one"
     os.makedirs(f"{root}/landing/south")
