@@ -11,12 +11,14 @@ from sunwind.llm import (
     fingerprints,
     html_text,
     language,
+    manifest,
     mixture,
     near_duplicates,
     nearest,
     packing,
     quality,
     repeated_passages,
+    sharding,
     toxicity,
 )
 from sunwind.llm.common import checksum_class
@@ -95,3 +97,28 @@ def nearest_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, lake_dir, "pages").select("page_id", "url", "html"))
+
+
+def document_shards(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every document's place in 24 shards by its id, and its shard if there were 25."""
+    text = F.col("text").cast("binary")
+    docs = read_table(spark, lake_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
+        F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"), F.lit("key").alias("law"),
+    )
+    return sharding.assign_shards(docs, "doc_id", 24)
+
+
+def verified_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, tried on a copy in which the capitals of some texts were lost."""
+    docs = read_table(spark, lake_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = manifest.row_digest([*values[:-1], F.translate("text", capitals, capitals.lower())])
+    leaves = docs.select("doc_id", "source", manifest.row_digest(values).alias("digest"),
+                         F.when(checksum_class(F.col("doc_id"), 5) == 0, altered).alias("altered"))
+    proven = manifest.build_manifest(leaves, "source", "doc_id")
+    found = manifest.folded(F.coalesce("altered", "digest"), F.col("proof"))
+    out = proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                        manifest.proof_digest(F.col("proof")).alias("proof_sha256"), found.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))

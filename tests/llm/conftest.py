@@ -1,3 +1,3 @@
-from tests.conftest import spark  # the session that all tests share
+from tests.conftest import scratch, spark  # the session that all tests share
 
-__all__ = ["spark"]
+__all__ = ["scratch", "spark"]
