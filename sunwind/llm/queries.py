@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunwind.llm import (
     fingerprints,
+    hard_negatives,
     html_text,
     language,
     manifest,
@@ -122,3 +123,10 @@ def verified_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     out = proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
                         manifest.proof_digest(F.col("proof")).alias("proof_sha256"), found.alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh one's label counts as wrong and moves on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, lake_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_negatives(rows, F.col("vec_id") % 50 == 0)
