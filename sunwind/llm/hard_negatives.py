@@ -34,9 +34,12 @@ _SMALL = 2.0**20  # products of vectors with smaller components are exact as flo
 _MOST = 2**63 - 1
 
 
-def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of whole-number vectors; beyond the range of 64 bits they stay at its ends."""
-    if max(np.abs(vectors).max(initial=0), np.abs(query).max(initial=0)) < _SMALL:
+def exact_products(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of whole-number vectors; beyond the range of 64 bits they stay at its ends.
+
+    ``largest`` is at least the greatest component of the vectors.
+    """
+    if max(largest, np.abs(query).max()) < _SMALL:
         return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query]
     products = (sum(int(a) * b for a, b in zip(vector, whole)) for vector in vectors)
@@ -110,6 +113,7 @@ class _Block:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, longest: float):
         self.ids, self.labels, self.vectors, self.longest = ids, labels, vectors, longest
+        self.largest = np.abs(vectors).max()
         parent, start, stop, centre = nodes[:, :4].astype(int).T
         self.radius, self.centres = nodes[:, 4], lifted(vectors[centre], longest)
         self.leaves = np.setdiff1d(np.arange(len(nodes)), parent)
@@ -122,7 +126,7 @@ class _Block:
             level = np.flatnonzero(np.isin(parent, level))
 
     def search(self, queries: np.ndarray, own: np.ndarray, labels: np.ndarray, low: np.ndarray, high: np.ndarray,
-               same: bool, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+               same: bool, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and products of its ``k`` best vectors from ``low`` to ``high``, of its label or of others."""
         turn, size = _turned(queries, self.centres, self.longest)
         least, most = bounds(turn, self.radius, size)
@@ -130,22 +134,29 @@ class _Block:
         for level, parents in self.levels[1:]:
             reached[:, level] &= reached[:, parents]
         reached, most = reached[:, self.leaves], most[:, self.leaves]
-        for i in range(len(queries)):
-            left = np.flatnonzero(reached[i])
-            left = left[np.argsort(-most[i, left], kind="stable")]
-            found, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), 8
+        matches: list = [None] * len(queries)
+        order = np.argsort(own, kind="stable")
+        for windows in np.split(order, np.flatnonzero(np.diff(own[order])) + 1) if len(order) else []:
+            # All windows of one query share its products.
+            one = windows[0]
+            left = np.flatnonzero(reached[windows].any(axis=0))
+            left = left[np.argsort(-most[one, left], kind="stable")]
+            ids, products, step = np.empty(0, np.int64), np.empty(0, np.int64), 1 + len(left) // 8
             while len(left):
                 now = np.zeros(len(self.leaves), bool)
                 now[left[:step]] = True
-                rows = np.flatnonzero(now[self.leaf_of] & ((self.labels == labels[i]) == same) & (self.ids != own[i]))
-                products = exact_products(self.vectors[rows], queries[i])
-                inside = (products >= low[i]) & (products <= high[i])
-                found, scores = np.append(found, self.ids[rows[inside]]), np.append(scores, products[inside])
-                best = np.lexsort((found, -scores))[:k]
-                found, scores, left, step = found[best], scores[best], left[step:], step * 8
-                if len(scores) == k:
-                    left = left[most[i, left] >= scores[-1]]
-            yield found, scores
+                rows = np.flatnonzero(now[self.leaf_of] & ((self.labels == labels[one]) == same) & (self.ids != own[one]))
+                ids = np.append(ids, self.ids[rows])
+                products = np.append(products, exact_products(self.vectors[rows], queries[one], self.largest))
+                left, step, worst = left[step:], len(left), _MOST
+                for i in windows:
+                    inside = np.flatnonzero((products >= low[i]) & (products <= high[i]))
+                    best = inside[np.lexsort((ids[inside], -products[inside]))[:k]]
+                    matches[i] = ids[best], products[best]
+                    worst = min(worst, products[best[-1]] if len(best) == k else low[i])
+                left = left[most[one, left] >= worst]
+        none = np.empty(0, np.int64), np.empty(0, np.int64)
+        return [m or none for m in matches]
 
 
 def _arrays(batch: pa.RecordBatch, row: int, *names: str) -> list[np.ndarray]:
@@ -218,13 +229,13 @@ class CoverTree:
                     ids, labels, values, nodes = _arrays(batch, row, "ids", "labels", "values", "nodes")
                     own, tags, kinds, low, high, parts = _arrays(batch, row, "q_ids", "q_tags", "q_labels", "q_low", "q_high", "q_values")
                     block = _Block(ids, labels, values.reshape(len(ids), -1), nodes.reshape(-1, 5), longest)
-                    best = list(block.search(parts.reshape(len(own), -1), own, kinds, low, high, same, k))
+                    best = block.search(parts.reshape(len(own), -1), own, kinds, low, high, same, k)
                     counts = [len(f) for f, _ in best]
                     columns = [np.repeat(own, counts), np.repeat(tags, counts), *[np.concatenate(c) for c in zip(*best)]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "tag", "found", "score"])
 
         steps = max(1, -(-asked.count() // _BLOCK))
-        step = F.pmod(F.xxhash64("id", "tag"), F.lit(steps))
+        step = F.pmod(F.xxhash64("id"), F.lit(steps))
         sent = asked.withColumn("region", F.explode(reached("parts", "low", "high"))).groupBy("region", step.alias("step")).agg(
             F.collect_list(F.struct("id", "tag", "label", "low", "high", "parts")).alias("q"))
         lists = [F.col(f"q.{c}").alias(f"q_{c}s" if c != "low" and c != "high" else f"q_{c}") for c in ("id", "tag", "label", "low", "high")]
