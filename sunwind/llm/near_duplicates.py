@@ -268,8 +268,8 @@ def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
             groups = mix(marks ^ mix(batch.column(2).to_numpy().view(np.uint64))[:, None])[real].view(np.int64)
             ends = np.cumsum([0, *real.sum(axis=1)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(200 * same >= percent * used), pa.ListArray.from_arrays(ends, groups)],
-                names=["a", "b", "alike", "groups"],
+                [*batch.columns[:3], pa.array(200 * same >= percent * used), pa.ListArray.from_arrays(ends, groups)],
+                names=["a", "b", "of", "alike", "groups"],
             )
 
     ends = [sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), "size")]
@@ -280,11 +280,13 @@ def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
         counted = pairs.withColumn("others", F.count("*").over(members))
         sides = counted.join(ends[0], "a").join(ends[1], "b")
         sides = sides.select("a", "b", "group", "sketch_a", "sketch_b", "size", "others")
-        compared = stored(sides.mapInArrow(compare, "a long, b long, alike boolean, groups array<long>"), "compared")
+        compared = stored(sides.mapInArrow(compare, "a long, b long, of long, alike boolean, groups array<long>"), "compared")
         alike = compared.where("alike").select("a", "b")
         found = alike if found is None else found.union(alike)
+        # Where all are like the first, they are connected already.
+        mixed = beside(stored(compared.where("not alike").select("of").distinct(), "mixed"))
         pairs = stored(
-            compared.select("a", "alike", F.explode("groups").alias("group"))
+            compared.join(mixed, "of", "left_semi").select("a", "alike", F.explode("groups").alias("group"))
             .select("a", F.min("a").over(members).alias("b"), "group", F.min("alike").over(members).alias("linked"))
             .where("a != b and not linked")  # those all linked with the first are connected already
             .drop("linked")
