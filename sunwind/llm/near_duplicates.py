@@ -7,8 +7,9 @@ Three steps keep it small and still exact:
 1. **Signatures.**  If two sets are similar enough, their symmetric difference
    is at most D elements.  Hash the elements into more than D slices, and some
    slice must be the same in both.  Documents that share the digest of a slice
-   are compared with one of them by small sketches.  Those that have little
-   else in common with it are grouped anew by where they differ from it.
+   are compared with one of them by small sketches.  Where some have little
+   else in common with it, they and those that may be like them are grouped
+   anew by where they differ from it.
 2. **Blocks.**  Candidates that hang together form a family.  A large family is
    cut into blocks, and each pair of blocks is one task of bounded size.
 3. **Product.**  A task accumulates overlap counts over slices of columns and
@@ -205,8 +206,7 @@ def similar_components(
         .select(F.col("node").alias("a"), F.col("first").alias("b"))
         .distinct()
     )
-    candidates = _promising(pairs, signed, percent)
-    families = connected_components(candidates)
+    families = _families(pairs, signed, percent)
     roots = connected_components(_links_in_families(docs, text, key, members, families, n, percent, block))
 
     nodes = members.where("node is not null").groupBy("node").agg(F.min(key).alias("least"))
@@ -241,14 +241,17 @@ def differing_marks(own: np.ndarray, other: np.ndarray, sizes: np.ndarray, perce
     return np.hstack([pairs, threes]), np.hstack([small, large])
 
 
-def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches agree in at least half of what the bound asks for; they connect all similar documents.
+def _families(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of documents that hang together by likely pairs; similar documents share a root.
 
-    ``pairs`` link the documents of a group with its first.  A passage that
-    many documents share makes groups that have little else in common, and
-    without such links families stay small.  But two documents that are unlike
-    the first may be like each other.  They go on to smaller groups, of those
-    that differ from the first in the same way, until no group is left.
+    ``pairs`` link the documents of a group with its first.  Those whose
+    sketches agree in at least half of what the bound asks for are likely.  A
+    passage that many documents share makes groups that have little else in
+    common, and without such links families stay small.  But a document that
+    is unlike the first may be like another of the group.  Where a group still
+    spans several families, those that may have a partner in another family go
+    on to smaller groups, of documents that differ from the first in the same
+    way, until no such group is left.
     """
     of_node = signed.where("sketch is not null").groupBy("node")
     sketches = stored(of_node.agg(F.first("sketch").alias("sketch"), F.first("size").alias("size")), "sketches")
@@ -258,43 +261,81 @@ def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64) for c in (3, 4))
+            sizes = batch.column(5).to_numpy()
             used = ((a > 0) | (b > 0)).sum(axis=1)
             same = ((a == b) & (a > 0)).sum(axis=1)
-            differ = np.minimum((100 - percent) * batch.column(5).to_numpy() // percent, usual)
+            # A partner of the document agrees with the first in at least so many places.
+            least = same - np.minimum((100 - percent) * sizes // percent, usual)
+            marks, real = differing_marks(a, b, sizes, percent)
             # Any partner of a document this close to the first is linked with the first as well.
-            settled = 200 * (same - differ) >= percent * used
-            marks, real = differing_marks(a, b, batch.column(5).to_numpy(), percent)
-            real &= (~settled & (batch.column(6).to_numpy() > 1))[:, None]
+            real &= ((200 * least < percent * used) & (batch.column(6).to_numpy() > 1))[:, None]
             groups = mix(marks ^ mix(batch.column(2).to_numpy().view(np.uint64))[:, None])[real].view(np.int64)
             ends = np.cumsum([0, *real.sum(axis=1)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(200 * same >= percent * used), pa.ListArray.from_arrays(ends, groups)],
-                names=["a", "b", "of", "alike", "groups"],
+                [
+                    *batch.columns[:3],
+                    batch.column(5),
+                    pa.array(same, pa.int64()),
+                    pa.array(least, pa.int64()),
+                    pa.array(200 * same >= percent * used),
+                    pa.ListArray.from_arrays(ends, groups),
+                ],
+                names=["a", "b", "of", "size", "same", "least", "alike", "groups"],
             )
 
     ends = [sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), "size")]
     ends.append(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")))
-    pairs, found = stored(pairs.withColumn("group", F.col("b")), "pairs"), None
+    pairs, families = stored(pairs.withColumn("group", F.col("b")), "pairs"), None
     members = Window.partitionBy("group")
+    kinds = "a long, b long, of long, size long, same long, least long, alike boolean, groups array<long>"
     while True:
         counted = pairs.withColumn("others", F.count("*").over(members))
         sides = counted.join(ends[0], "a").join(ends[1], "b")
         sides = sides.select("a", "b", "group", "sketch_a", "sketch_b", "size", "others")
-        compared = stored(sides.mapInArrow(compare, "a long, b long, of long, alike boolean, groups array<long>"), "compared")
-        alike = compared.where("alike").select("a", "b")
-        found = alike if found is None else found.union(alike)
-        # Where all are like the first, they are connected already.
-        mixed = beside(stored(compared.where("not alike").select("of").distinct(), "mixed"))
+        compared = stored(sides.mapInArrow(compare, kinds), "compared")
+        families = _joined(families, compared.where("alike").select("a", "b"))
+
+        rows = stored(_with_roots(compared.where("size(groups) > 0"), families), "open")
+        stranger = F.col("root_a") != F.col("root_b")
+        strangers = rows.where(stranger).groupBy("of").agg(
+            F.max("same").alias("most"), F.min("size").alias("low"), F.max("size").alias("high")
+        )
+        # A document of the first's family goes on only if a stranger can be its partner, by agreement and by size.
+        reached = (F.col("least") <= F.col("most")) & (100 * F.col("size") >= percent * F.col("low"))
+        reached &= percent * F.col("size") <= 100 * F.col("high")
         pairs = stored(
-            compared.join(mixed, "of", "left_semi").select("a", "alike", F.explode("groups").alias("group"))
-            .select("a", F.min("a").over(members).alias("b"), "group", F.min("alike").over(members).alias("linked"))
-            .where("a != b and not linked")  # those all linked with the first are connected already
-            .drop("linked")
+            rows.join(beside(stored(strangers, "strangers")), "of").where(stranger | reached)
+            .select("a", "root_a", F.explode("groups").alias("group"))
+            .select("a", F.min("a").over(members).alias("b"), "group", (F.min("root_a").over(members) != F.max("root_a").over(members)).alias("mixed"))
+            .where("a != b and mixed")
+            .drop("mixed")
             .distinct(),
             "pairs",
         )
         if pairs.isEmpty():
-            return found
+            return families
+
+
+def _with_roots(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    """``pairs`` with the roots of both ends; a node without a family is its own."""
+    for end in "ab":
+        roots = families.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        pairs = pairs.join(roots, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    return pairs
+
+
+def _joined(families: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Families after further links ``(a, b)``."""
+    if families is None:
+        return connected_components(links)
+    across = stored(_with_roots(links, families).where("root_a != root_b").select("a", "b", "root_a", "root_b"), "across")
+    if across.isEmpty():
+        return families
+    moves = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    # Nodes that had no family yet are roots of their own.
+    new = moves.select("node").join(families, "node", "left_anti").select("node", F.col("node").alias("root"))
+    further = moves.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return stored(families.union(new).join(further, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "families")
 
 
 def _links_in_families(docs, text, key, members, families, n, percent, block) -> DataFrame:
