@@ -20,6 +20,8 @@ from sunwind.operators.coverage import reporting_gaps as gaps_of
 from sunwind.operators.coverage import site_coverage as coverage_of
 from sunwind.operators.gold import calendar_columns as calendar_of_dt
 from sunwind.operators.gold import solar_scores, to_gold, wind_scores
+from sunwind.operators.outliers import suspect_temperatures as suspects_of
+from sunwind.operators.site_pairs import pair_sites as pairs_of
 from sunwind.sources.tables import read_table
 
 
@@ -373,6 +375,42 @@ FROM n WHERE coalesce(nxt, newest) - dt > 86400
 """
 
 
+def pair_sites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Which sites balance each other: near -1 one is strong when the other is weak."""
+    return pairs_of(A.daily_scores(gold_of(spark, lake_dir)))
+
+
+PAIR_SITES_SQL = DAILY_SQL + " UNION ALL ".join(
+    f"""
+SELECT a.site AS site_a, b.site AS site_b, '{score}' AS score, count(*) AS days,
+       CASE WHEN min(a.{mean}) < max(a.{mean}) AND min(b.{mean}) < max(b.{mean}) THEN corr(a.{mean}, b.{mean}) END AS correlation
+FROM daily a JOIN daily b ON a.day = b.day AND a.site < b.site
+WHERE a.{mean} IS NOT NULL AND b.{mean} IS NOT NULL GROUP BY a.site, b.site
+"""
+    for score, mean in (("solar", "mean_solar"), ("wind", "mean_wind"))
+)
+
+
+def suspect_temperatures(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Readings whose temperature is far from the rest of their site's month."""
+    return suspects_of(read_table(spark, lake_dir, "observations"))
+
+
+# q1 and q3 are four times the quartiles, so all comparisons are of exact decimals.
+SUSPECT_TEMPERATURES_SQL = """
+WITH r AS (SELECT *, date_trunc('month', make_timestamp(dt * 1000000)) AS m, CAST(temp AS DECIMAL(18, 6)) AS t
+           FROM observations WHERE dt IS NOT NULL AND isfinite(temp)),
+l AS (SELECT site, m, list(t ORDER BY t) AS v, CAST(count(*) - 1 AS INTEGER) AS n FROM r GROUP BY site, m),
+q AS (SELECT site, m, (4 - n % 4) * v[n // 4 + 1] + (n % 4) * coalesce(v[n // 4 + 2], 0) AS q1,
+             (4 - 3 * n % 4) * v[3 * n // 4 + 1] + (3 * n % 4) * coalesce(v[3 * n // 4 + 2], 0) AS q3 FROM l),
+b AS (SELECT site, m, CAST(q1 AS DECIMAL(24, 6)) AS q1, CAST(q3 AS DECIMAL(24, 6)) AS q3 FROM q)
+SELECT dt, lat, lon, temp, humidity, wind_speed, clouds, r.site,
+       CAST(4 * q1 - 3 * q3 AS DOUBLE) / 4 AS low, CAST(4 * q3 - 3 * q1 AS DOUBLE) / 4 AS high
+FROM r JOIN b ON r.site IS NOT DISTINCT FROM b.site AND r.m IS NOT DISTINCT FROM b.m
+WHERE 4 * t < 4 * q1 - 3 * q3 OR 4 * t > 4 * q3 - 3 * q1
+"""
+
+
 def solar_hour_bootstrap_band(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Hourly daylight solar mean per site with a 1,000-resample bootstrapped 95% band."""
     return bootstrap_band(gold_of(spark, lake_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunwind.operators import forecast
 from sunwind.operators import listing as L
@@ -12,6 +13,9 @@ from sunwind.operators.distributions import daily_summaries, monthly_distributio
 from sunwind.operators.gold import to_gold
 from sunwind.operators.normalize import dedupe_observations as dedupe_rows
 from sunwind.operators.normalize import drop_incomplete as complete_rows
+from sunwind.operators.screening import KEPT, screen
+from sunwind.operators.series import MEASUREMENTS
+from sunwind.operators.series import hourly_series as series_of
 from sunwind.plans.batch import score_gold as score_job
 from sunwind.plans.batch import screen_observations as screen_job
 from sunwind.session import run_folder
@@ -79,6 +83,42 @@ FROM (SELECT *, CASE WHEN site IS NULL OR dt IS NULL THEN 'incomplete'
 """
 
 
+def hourly_series(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The screened readings as a gapless hourly series per site, ready for charts and models."""
+    kept = screen(read_table(spark, lake_dir, "observations")).where(F.col("status") == KEPT)
+    return series_of(kept)
+
+
+def _filled_sql(c: str) -> str:
+    """Value of ``c`` at an hour, on the line between neighbours at most six hours apart."""
+    return (
+        f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN {c}_h2 - {c}_h1 <= 6 "
+        f"THEN {c}_v1 + ({c}_v2 - {c}_v1) * (hour - {c}_h1) / ({c}_h2 - {c}_h1) END AS {c}"
+    )
+
+
+def _neighbours_sql(c: str) -> str:
+    hour = f"CASE WHEN {c} IS NOT NULL THEN hour END"
+    return (
+        f"last_value({hour} IGNORE NULLS) OVER before AS {c}_h1, last_value({c} IGNORE NULLS) OVER before AS {c}_v1, "
+        f"first_value({hour} IGNORE NULLS) OVER later AS {c}_h2, first_value({c} IGNORE NULLS) OVER later AS {c}_v2"
+    )
+
+
+HOURLY_SERIES_SQL = f"""
+WITH h AS (SELECT site, CAST(floor(dt / 3600) AS BIGINT) AS hour, count(*) AS readings,
+                  {', '.join(f'avg({c}) AS {c}' for c in MEASUREMENTS)}
+           FROM ({SCREEN_OBSERVATIONS_SQL}) WHERE status = 'kept' GROUP BY ALL),
+g AS (SELECT site, unnest(range(min(hour), max(hour) + 1)) AS hour FROM h GROUP BY site),
+n AS (SELECT g.site, g.hour, coalesce(readings, 0) AS readings, {', '.join(MEASUREMENTS)}
+      FROM g LEFT JOIN h ON g.site = h.site AND g.hour = h.hour),
+f AS (SELECT *, {', '.join(_neighbours_sql(c) for c in MEASUREMENTS)} FROM n
+      WINDOW before AS (PARTITION BY site ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             later AS (PARTITION BY site ORDER BY hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT site, make_timestamp(hour * 3600000000) AS hour_start, readings, {', '.join(_filled_sql(c) for c in MEASUREMENTS)} FROM f
+"""
+
+
 def forecast_solar(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Solar potential of every site and daylight hour of December 2024, learned from what was seen before."""
     first, last = date(2024, 12, 1), date(2024, 12, 31)
