@@ -149,13 +149,32 @@ def test_main_text_of_a_page():
         "<div class='share-buttons'>Share</div><ul><li>a<li>b</ul></article><div id=comments><article>No</article></div></div>"
         "<footer>&copy;</footer>"
     )
-    assert [text for _, text in html_text.page_blocks(page)] == ["T & U", "One two three", "Four", "a", "b"]
+    assert html_text.page_blocks(page) == ["T & U", "One two three", "Four", "a", "b"]
     assert html_text.page_blocks(None) == []
 
 
 def test_headings_are_not_cut_for_their_ids():
     page = "<article><h2 id=related-work>Related work</h2><p>One<h3 id=discussion>Discussion</h3><p>Two</article>"
-    assert [text for _, text in html_text.page_blocks(page)] == ["Related work", "One", "Discussion", "Two"]
+    assert html_text.page_blocks(page) == ["Related work", "One", "Discussion", "Two"]
+
+
+def test_names_and_recurring_headings_cost_no_text(spark):
+    # Recipes made up for the test; every page repeats its headings and a list of links.
+    links = "<ul class=more><li><a href=/a>Our shop</a><li><a href=/b>Our games</a></ul>"
+    for count in (3, 40):
+        rows = [
+            (i, f"http://food.example/{i}", f"<article><h2>Ingredients</h2><p>Item {i}<h2>Method</h2><p class=share-price>Stir {i}"
+             f"<section id=discussion>Why {i}</section><div class=social-history>Old {i}</div>{links}"
+             f"<div class=newsletter-teaser>Letters by post</div><div class=related-pages><a href=/c>More on {i}</a></div></article>")
+            for i in range(count)
+        ]
+        pages = spark.createDataFrame([*rows, rows[0], (-1, None, None)], "page_id long, url string, html string")
+        got = html_text.extract_text(pages).collect()
+        assert len(got) == count + 2
+        for row in got:
+            i = row.page_id
+            want = ["Ingredients", f"Item {i}", "Method", f"Stir {i}", f"Why {i}", f"Old {i}"] if i >= 0 else []
+            assert row.text == "\n\n".join(want) and row.n_chars == len(row.text)
 
 
 def test_lexicon_matches_misspellings():
