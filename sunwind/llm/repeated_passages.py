@@ -1,17 +1,18 @@
 """Removal of repeated passages: every word under a window of words that also starts elsewhere.
 
-The search follows a suffix tree over words, split by prefixes and built only
-where it can hold a long repeat.  The node that matters lies at the depth of
-the window length: the windows below it are equal, and it is internal when it
-has two leaves or more.  Overlapping windows below such nodes add up to the
-maximal repeats.
-
-* A window's **branch** is its least run of ``stem`` words, by hash.  Equal
-  windows have equal branches, and neighbouring windows mostly share one, so
-  there are far fewer branches than windows.
-* A branch with a single leaf holds no repeat and is pruned.
-* The windows of the other branches are grouped by a digest of all their
-  words, which is the node at full depth.
+The search builds suffix trees over words, split by prefixes so that each fits
+into memory.  Windows below one node at the depth of the window length are
+equal; such a node with two leaves or more is a repeat, and overlapping repeats
+add up to the maximal ones.
+
+* A window's **prefix** is its least run of ``stem`` words, by hash.  Equal
+  windows have equal prefixes, and neighbouring windows mostly share one, so
+  they travel together as one stretch of words.
+* A prefix with a single leaf holds no repeat and is pruned.
+* A prefix with too many leaves for one tree is lengthened to the whole window.
+  Its leaves are then equal, and counting them is enough.
+* The suffixes below each other prefix are sorted in memory.  Neighbours that
+  have all words of a window in common lie below one deep node.
 """
 
 from __future__ import annotations
@@ -21,12 +22,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sunwind.llm.common import beside, stored
 from sunwind.llm.grams import gram_hashes, mix, text_pieces, word_hashes
 
+_TREE_ROWS = 10_000  # stretches of words sorted at a time
+_SAMPLED = 16  # one document of so many is read to find frequent prefixes
+
 #: A word with the white space before it.
 _SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
@@ -41,8 +47,8 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def branch_places(words: np.ndarray, length: int, stem: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the place of its branch's first word; and the hashes of all runs of ``stem`` words."""
+def prefix_places(words: np.ndarray, length: int, stem: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the place of its prefix's first word; and the hashes of all runs of ``stem`` words."""
     stems = gram_hashes(words, stem)
     low = np.uint64((1 << len(words).bit_length()) - 1)
     ranked = (stems & ~low) | np.arange(len(stems), dtype=np.uint64)
@@ -57,36 +63,62 @@ def _documents(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.nda
             yield first + int(i), words[begins[i] : begins[i + 1]]
 
 
-def _rows(parts: list[tuple[np.ndarray, int, np.ndarray]], name: str) -> pa.RecordBatch:
-    """One row per digest, with its document and place.
+def _scattered(values: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values repeat within the batch, and the values by which they meet those of other batches.
 
-    Digests that repeat within the batch are marked ``known``: they need no
-    other evidence.  All but the first of each carry a scattered value, so that
-    a passage in very many documents doesn't meet in one task.
+    Values that repeat need no other evidence.  All but the first of each get
+    a scattered value, so that a passage in very many documents doesn't meet
+    in one task.
     """
-    digests, docs, places = zip(*parts) if parts else ((), (), ())
-    values = np.concatenate([np.zeros(0, np.uint64), *digests])
-    owners = np.repeat(np.array(docs, np.int64), [len(d) for d in digests])
-    spots = np.concatenate([np.zeros(0, np.int32), *places])
     _, first, inverse, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
     known = counts[inverse] > 1
-    scattered = known.copy()
-    scattered[first] = False
-    values = np.where(scattered, mix(owners.view(np.uint64) + spots.astype(np.uint64)), values)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(values.view(np.int64)), pa.array(known), pa.array(owners), pa.array(spots)],
-        names=[name, "known", "doc", "place"],
-    )
+    again = known.copy()
+    again[first] = False
+    return known, np.where(again, mix(owners.view(np.uint64) + places.astype(np.uint64)), values)
 
 
-def _shared_places(rows: DataFrame, name: str) -> DataFrame:
-    """Per document, the places whose digest occurs at another place too."""
-    alike = Window.partitionBy(name)
-    return (
-        rows.withColumn("leaves", F.count("*").over(alike))
-        .where("known or leaves > 1")
-        .groupBy("doc")
-        .agg(F.collect_list("place").alias("places"))
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+
+
+def _runs(starts: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive ``starts`` with the same value in ``apart``."""
+    first = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(apart, prepend=apart[:1]) != 0))
+    return first, np.append(first[1:], len(starts))[: len(first)] - 1
+
+
+def repeated_suffixes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the suffixes at ``starts`` share their first ``length`` words with another one.
+
+    These are the leaves below the internal nodes at that depth of the suffix
+    tree: neighbours in sorted order with so long a common prefix.
+    """
+    if not len(starts):
+        return np.zeros(0, bool)
+    paths = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(words, length)[starts]).view(f"S{4 * length}").ravel()
+    order = np.argsort(paths)
+    paths = paths[order]
+    alike = np.concatenate([[False], paths[1:] == paths[:-1], [False]])
+    found = np.empty(len(starts), bool)
+    found[order] = alike[1:] | alike[:-1]
+    return found
+
+
+def _tree_runs(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """The repeated windows of whole prefix groups, as runs of their starts."""
+    column = rows["words"].combine_chunks().cast(pa.large_binary())
+    words = np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+    sizes = np.diff(np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]) // 4
+    windows = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), windows)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    found = repeated_suffixes(words, (np.cumsum(sizes) - sizes)[owner] + inside, length) | rows["known"].to_numpy()[owner]
+    owner, inside = owner[found], inside[found]
+    first, last = _runs(inside, owner)
+    start = rows["start"].to_numpy()[owner[first]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows["doc"].to_numpy()[owner[first]]), pa.array((start + inside[first]).astype(np.int32)), pa.array((start + inside[last]).astype(np.int32))],
+        names=["doc", "start", "stop"],
     )
 
 
@@ -98,6 +130,7 @@ def remove_repeats(
     stem: int = 8,
     carry: Sequence[str] = (),
     keep_layout: bool = False,
+    most_leaves: int = 10_000,
 ) -> DataFrame:
     """One row per document: ``key``, ``n_words``, ``n_removed``, ``kept`` and the columns named in ``carry``.
 
@@ -109,7 +142,8 @@ def remove_repeats(
     anywhere else, in the same document or another; repeated rows count as
     elsewhere.  All windows are judged on the input.  A null or empty text
     has no words and keeps the empty string.  ``stem`` must be below
-    ``length``; it affects speed only.
+    ``length``.  It affects speed only, as does ``most_leaves``, about the most
+    leaves that a prefix may have before it is lengthened.
     """
     # One exchange of the texts, by ``doc``, serves both joins below.
     body = F.coalesce(F.col(text), F.lit(""))
@@ -117,23 +151,62 @@ def remove_repeats(
         F.struct(key, *carry).alias("key"), body.alias("text"), F.xxhash64(F.col(key), body).alias("doc")
     )
 
-    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, parts = batch.column(1).to_numpy(), []
+            owners, found, docs, spots = batch.column(1).to_numpy(), [], [], []
             for i, words in _documents(batch, length):
-                places, stems = branch_places(words, length, stem)
+                places, stems = prefix_places(words, length, stem)
                 places = places[np.flatnonzero(np.diff(places, prepend=-1))]
-                parts.append((stems[places], owners[i], places.astype(np.int32)))
-            yield _rows(parts, "branch")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                found.append(stems[places])
+                docs.append(np.full(len(places), owners[i]))
+                spots.append(places)
+            values, docs, spots = _joined(found, np.uint64), _joined(docs, np.int64), _joined(spots, np.int32)
+            known, meet = _scattered(values, docs, spots)
+            columns = [values.view(np.int64), meet.view(np.int64), known, docs, spots]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["prefix", "meet", "known", "doc", "place"])
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of windows with one prefix and their words; windows of a frequent prefix alone, by a digest and without words."""
         for batch in batches:
-            owners, parts = batch.column(1).to_numpy(), []
+            owners, parts, bodies = batch.column(1).to_numpy(), [], []
             for i, words in _documents(batch, length):
-                places, _ = branch_places(words, length, stem)
+                places, stems = prefix_places(words, length, stem)
+                windows = gram_hashes(words, length)
                 starts = np.flatnonzero(np.isin(places, batch.column(2)[i].values.to_numpy()))
-                parts.append((gram_hashes(words, length)[starts], owners[i], starts.astype(np.int32)))
-            yield _rows(parts, "node")
+                frequent = np.isin(places[starts], batch.column(3)[i].values.to_numpy())
+                alone, starts = starts[frequent], starts[~frequent]
+                first, last = _runs(starts, places[starts])
+                first, last = starts[first], starts[last]
+                same = mix(windows[first] + mix(windows[last] + (last - first).astype(np.uint64)))
+                parts.append((np.concatenate([windows[alone], same]), np.concatenate([windows[alone], stems[places[first]]]),
+                              np.full(len(alone) + len(first), owners[i]), np.concatenate([alone, first]), np.concatenate([alone, last])))
+                codes = (words >> np.uint64(32)).astype(np.uint32)
+                bodies += [None] * len(alone) + [codes[a : b + length].tobytes() for a, b in zip(first, last)]
+            kinds = (np.uint64, np.uint64, np.int64, np.int32, np.int32)
+            same, values, docs, first, last = (_joined(c, k) for c, k in zip(zip(*parts) if parts else [()] * 5, kinds))
+            known, meet = _scattered(same, docs, first)
+            # What repeats within the batch is told to others once; the rest needs no words.
+            again = meet != same
+            columns = [pa.array(c) for c in (np.where(again, meet, values).view(np.int64), known, docs, first, last)]
+            bodies = [None if known_before else body for known_before, body in zip(again, bodies)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(bodies, pa.binary())], names=["prefix", "known", "doc", "start", "stop", "words"])
+
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by prefix; the last prefix waits until all its rows are there.  Rows without words are repeats already."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            bare = batch["words"].is_null()
+            yield batch.filter(bare).select(["doc", "start", "stop"])
+            waiting.append(batch.filter(pc.invert(bare)))
+            if sum(map(len, waiting)) >= _TREE_ROWS:
+                rows = pa.Table.from_batches(waiting)
+                # Compared as signed numbers, like the order that Spark gives them.
+                whole = int(np.searchsorted(rows["prefix"].to_numpy(), rows["prefix"][-1].as_py()))
+                if whole:
+                    yield _tree_runs(rows.slice(0, whole), length)
+                waiting = rows.slice(whole).combine_chunks().to_batches()
+        if waiting:
+            yield _tree_runs(pa.Table.from_batches(waiting), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,8 +216,8 @@ def remove_repeats(
                 words = _SPACED.findall(whole) if keep_layout and places.is_valid else whole.split()
                 total.append(len(words))
                 if places.is_valid:
-                    starts = places.values.to_numpy()
-                    depth = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + length, minlength=len(words) + 1)
+                    starts, stops = (places.values.field(name).to_numpy() for name in ("start", "stop"))
+                    depth = np.bincount(starts, minlength=len(words) + 1) - np.bincount(stops + length, minlength=len(words) + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                 removed.append(total[-1] - len(words))
                 if keep_layout:
@@ -156,9 +229,23 @@ def remove_repeats(
                 names=["key", "n_words", "n_removed", "kept"],
             )
 
-    forks = _shared_places(named.select("text", "doc").mapInArrow(branches, "branch long, known boolean, doc long, place int"), "branch")
-    deep = named.join(forks, "doc").select("text", "doc", "places", "key")
-    repeats = _shared_places(deep.mapInArrow(windows, "node long, known boolean, doc long, place int"), "node")
+    prefix_row = "prefix long, meet long, known boolean, doc long, place int"
+    sample = named.where(F.pmod("doc", F.lit(_SAMPLED)) == 0).select("text", "doc").mapInArrow(prefixes, prefix_row)
+    frequent = sample.groupBy("prefix").count().where(F.col("count") > most_leaves / _SAMPLED).select("prefix", F.lit(True).alias("frequent"))
+    forks = (
+        named.select("text", "doc").mapInArrow(prefixes, prefix_row)
+        .withColumn("leaves", F.count("*").over(Window.partitionBy("meet")))
+        .where("known or leaves > 1")
+        .join(beside(stored(frequent, "frequent-prefixes")), "prefix", "left")
+        .groupBy("doc")
+        .agg(F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("frequent"), F.col("place"))).alias("crowded"))
+    )
+    rows = named.join(forks, "doc").select("text", "doc", "places", "crowded").mapInArrow(
+        stretches, "prefix long, known boolean, doc long, start int, stop int, words binary"
+    )
+    alike = rows.withColumn("leaves", F.count("*").over(Window.partitionBy("prefix"))).where("known or leaves > 1").drop("leaves")
+    runs = alike.sortWithinPartitions("prefix").mapInArrow(trees, "doc long, start int, stop int")
+    repeats = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
     kind = named.schema["key"].dataType.simpleString()
     return (
         named.join(repeats, "doc", "left")

@@ -58,9 +58,11 @@ def test_short_near_copies_are_found_beside_a_common_passage(spark):
         assert got.where("component_id != doc_id % 3000").count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("most_leaves", [10_000, 16, 0])
+def test_repeated_passages_equal_brute_force(spark, texts, most_leaves):
     length = 12
-    got = {r.doc_id: r for r in repeated_passages.remove_repeats(_docs(spark, texts), length=length).collect()}
+    texts = [*texts, " ".join(f"v{i % 3000}" for i in range(20_000)), texts[0]]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeats(_docs(spark, texts), length=length, most_leaves=most_leaves).collect()}
     words = [(t or "").split() for t in texts]
     windows = Counter(tuple(w[i : i + length]) for w in words for i in range(len(w) - length + 1))
     for doc, own in enumerate(words):
