@@ -240,7 +240,8 @@ def remove_repeats(
         .groupBy("doc")
         .agg(F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("frequent"), F.col("place"))).alias("crowded"))
     )
-    rows = named.join(forks, "doc").select("text", "doc", "places", "crowded").mapInArrow(
+    # The key goes along unused, so that both joins read the same exchange.
+    rows = named.join(forks, "doc").select("text", "doc", "places", "crowded", "key").mapInArrow(
         stretches, "prefix long, known boolean, doc long, start int, stop int, words binary"
     )
     alike = rows.withColumn("leaves", F.count("*").over(Window.partitionBy("prefix"))).where("known or leaves > 1").drop("leaves")
