@@ -46,9 +46,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that occur elsewhere, and drop documents of which nothing is left."""
-    carry = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = repeated_passages.remove_repeats(docs, length=50, carry=carry, keep_layout=True)
-    left = cut.where("n_removed = 0 or n_removed < n_words").withColumnRenamed("kept", "text")
+    # The other columns travel as one, as their names may be those of the counts.
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest")
+    cut = repeated_passages.remove_repeats(docs.select("doc_id", "text", rest), length=50, carry=["_rest"], keep_layout=True)
+    left = cut.where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("kept").alias("text"), "_rest.*")
     return _with_text(left.select(*docs.columns))
 
 
