@@ -116,6 +116,14 @@ def test_mixture_keeps_documents_without_an_id(spark):
     assert mixture.take_mixture(docs, mix).where("doc_id is null").count() >= 2
 
 
+def test_cutting_passages_keeps_columns_named_like_its_counts(spark):
+    passage = " ".join(f"p{i}" for i in range(50))
+    docs = _docs(spark, [f"a {passage}", f"{passage} b", passage, None]).withColumn("n_words", F.lit(7)).withColumn("kept", F.lit("k"))
+    left = corpus_pipeline.without_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text.strip(), r.n_words, r.kept) for r in left.collect()} == {(0, "a", 7, "k"), (1, "b", 7, "k"), (3, "", 7, "k")}
+
+
 def test_packing_keeps_every_token_and_fills_sequences():
     lengths = np.sort(np.random.default_rng(1).integers(1, 101, 3000))[::-1]
     sequence, offset = packing.place_pieces(lengths, 100)
