@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sunwind.operators.listing import archive_plan, copy_plan, list_landed_files
 from sunwind.plans.batch import refresh_batch
 from sunwind.schemas import ARCHIVE_LOG_SCHEMA
-from sunwind.sinks.objects import file_system, move_objects, stage_objects
+from sunwind.sinks.objects import file_system, move_objects, object_lines, stage_objects
 from sunwind.sources.files import path_below, scan_optional
 from sunwind.sources.history import envelopes_of, source_file
 
@@ -38,17 +38,13 @@ def _literal(path: str) -> str:
 def _copy_step(spark: SparkSession, chosen: list[Row], step: str, log_path: str, landing_root: str,
                history_root: str, stamp: datetime) -> None:
     """Copy, log and place the files of one step."""
-    root = landing_root.rstrip("/")
     names = spark.createDataFrame(
         [(r["source_path"], f"{r['site']}/{r['archive_name']}") for r in chosen], "source_path STRING, object STRING"
     )
     staging = f"{history_root.rstrip('/')}/{STAGED}/{step}"
     for compressed in (True, False):
-        paths = [_literal(f"{root}/{r['source_path']}") for r in chosen if r["source_path"].endswith(".gz") == compressed]
-        if paths:
-            source = path_below(spark, source_file(), root).alias("source_path")
-            lines = spark.read.text(paths).select("value", source).join(F.broadcast(names), "source_path")
-            stage_objects(lines, staging, compressed)
+        some = names.where(F.col("source_path").endswith(".gz") == compressed)
+        stage_objects(object_lines(some, landing_root), staging, compressed)
     when = stamp if stamp.tzinfo else stamp.replace(tzinfo=timezone.utc)
     logged = [
         (r["archive_path"], r["site"], r["archive_name"], r["source_path"], r["source_mtime"], when,
@@ -86,7 +82,7 @@ def copy_files(
     landing_root: str,
     history_root: str,
     stamp: datetime,
-    files_per_step: int = 10_000,
+    files_per_step: int = 100_000,
 ) -> DataFrame:
     """Copy the planned files into history and return their log rows.
 
@@ -153,7 +149,7 @@ def load_lake(
     gold_path: str,
     stamp: datetime,
     csv_path: str | None = None,
-    files_per_step: int = 10_000,
+    files_per_step: int = 100_000,
 ) -> DataFrame:
     """Fill a lake: archive every listed file that history lacks, refine all history and score it into gold.
 

@@ -110,6 +110,22 @@ def test_odd_objects_are_copied_whole(spark, scratch, store):
     assert sorted(r.body for r in lines) == ["  one ", "one", "tw"]
 
 
+def test_copying_takes_far_fewer_tasks_than_files(spark, scratch, store):
+    names = [f"landing/south/{i}.jsonl.gz" for i in range(150)]
+    for i, name in enumerate(names):
+        _land(store, name, [_envelope(i)])
+    plan = spark.createDataFrame(
+        [("south", name, 1, os.path.basename(name), f"history/south/{os.path.basename(name)}") for name in names],
+        "site string, source_path string, source_mtime bigint, archive_name string, archive_path string")
+    spark.sparkContext.setJobGroup("copies", "copies")
+    assert archive.copy_files(spark, plan, f"{scratch}/log", store, f"{store}/history", STAMP).count() == 150
+    spark.sparkContext.setJobGroup("others", "others")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("copies") for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 100
+    assert sorted(r["data"]["dt"] for r in scan_jsonl(spark, f"{store}/history").collect()) == sorted(str(i) for i in range(150))
+
+
 @pytest.mark.parametrize("cut", ["before the log", "before the moves", "between the moves"])
 def test_a_load_that_was_cut_off_goes_on(spark, scratch, store, monkeypatch, cut):
     args = [_registry(spark), _listing(spark), f"{scratch}/log", store, f"{store}/history", f"{scratch}/refined", f"{scratch}/gold"]
