@@ -169,3 +169,16 @@ def test_exponents_truncate_toward_zero(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_long(F.col("t")).alias("n")).collect()
     assert {r.t: r.n for r in rows} == texts
+
+
+def test_refining_is_compiled(spark):
+    # A made-up line for the test.
+    lines = spark.createDataFrame([('{"_airbyte_data":{"dt":"17e1","main":{"temp":"1.5","humidity":60.9}}}', "south")], "value string, site string")
+    spark.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        row = N.refine_lines(lines.repartition(1)).collect()[0]
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+        spark.conf.unset("spark.sql.codegen.factoryMode")
+    assert (row.dt, row.temp, row.humidity, row.clouds, row.site) == (170, 1.5, 60, None, "south")
