@@ -29,12 +29,14 @@ def hourly_series(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
     means = [F.avg(c).alias(c) for c in MEASUREMENTS]
     hours = readings.groupBy("site", F.floor(F.col("dt") / 3600).alias("_hour")).agg(F.count(F.lit(1)).alias("readings"), *means)
     order = Window.partitionBy("site").orderBy("_hour")
-    until, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    until = order.rowsBetween(Window.unboundedPreceding, 0)
+    # Later hours are those before in reverse order: such a frame grows row by row, one that shrinks is read anew for each row.
+    after = Window.partitionBy("site").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     ends = {"_next": F.lead("_hour").over(order)}
     for c in MEASUREMENTS:
         point = F.when(F.col(c).isNotNull(), F.struct("_hour", F.col(c).alias("value")))
         ends[f"_{c}_before"] = F.last(point, ignorenulls=True).over(until)
-        ends[f"_{c}_after"] = F.first(point, ignorenulls=True).over(after)
+        ends[f"_{c}_after"] = F.last(point, ignorenulls=True).over(after)
     last = F.coalesce(F.col("_next") - 1, F.col("_hour"))
     runs = hours.withColumns(ends).select("*", last.alias("_last"), F.explode(F.sequence("_hour", last, F.lit(_RUN).cast("long"))).alias("_run"))
     rows = runs.select("*", F.explode(F.sequence("_run", F.least(F.col("_run") + _RUN - 1, "_last"))).alias("_at"))

@@ -52,6 +52,12 @@ def test_short_gaps_are_filled_and_long_ones_are_not(spark):
     assert len(got) == 15 and all(r.wind_speed is None for r in at)
 
 
+def test_no_window_reads_all_later_hours_for_each_hour(spark):
+    """Such frames take time with the square of a site's hours."""
+    plan = hourly_series(_readings(spark, [("a", 0, 1.0, 10)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_a_temperature_on_the_bound_fits(spark):
     # Quartiles 0.1 and 0.3, so the bounds are -0.5 and 0.9.
     temps = [0.1, 0.1, 0.1, 0.2, 0.3, 0.3, 0.3]
