@@ -131,3 +131,14 @@ def test_a_refresh_that_was_cut_off_is_repeated(spark, lake_small, scratch, monk
     monkeypatch.undo()
     want = unify(obs, spark.read.parquet(f"{scratch}/stream")).toPandas()
     assert_same_rows(refresh_unified_gold(*args), want, rel=0, abs_=0)
+
+
+def test_new_files_are_looked_up_by_few_tasks(spark, scratch):
+    store = scratch.replace("file:", "") + "/store"
+    for i in range(40):
+        _land(store, "a", f"{i}.jsonl.gz", ['{"_airbyte_data":{"dt":%d}}' % i])  # made up for the test
+    query = S.drain(stream_refine(spark, store, f"{scratch}/refined", f"{scratch}/ck", DRAIN))
+    assert spark.read.schema(LANDED_SCHEMA).parquet(f"{scratch}/refined").count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup(str(query.runId)) for i in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
