@@ -182,3 +182,12 @@ def test_refining_is_compiled(spark):
         spark.conf.unset("spark.sql.codegen.fallback")
         spark.conf.unset("spark.sql.codegen.factoryMode")
     assert (row.dt, row.temp, row.humidity, row.clouds, row.site) == (170, 1.5, 60, None, "south")
+
+
+def test_the_texts_of_a_message_are_made_once(spark):
+    """Made anew in each use of a field, they outgrow what the JVM compiles as one method."""
+    messages = spark.createDataFrame([(1, b'{"dt":1,"temp":"2.5"}')], "msg_id long, value binary")  # made up for the test
+    decoded = M.decode_messages(messages)
+    assert [(r.dt, r.temp, r.clouds) for r in decoded.collect()] == [(1, 2.5, None)]
+    # Seven fields in two shapes, and the site in two.
+    assert 16 <= decoded._jdf.queryExecution().optimizedPlan().toString().count("substr") < 32
