@@ -8,9 +8,11 @@ signs agree, so that neither a class name nor a recurring heading costs text:
 * **form**: controls, or text that is mostly links;
 * **site**: little importance in the style tree of the host.
 
-The style tree merges the doubtful branches of a host's pages by their path of
-tags and classes.  A node's importance combines the entropy of its
-presentations (the tags inside) with that of its contents.
+The style tree merges the branches of a host's pages by their path of tags and
+classes.  A node's importance combines the entropy of its presentations (the
+tags inside) with that of its contents.  Boilerplate without a telling name or
+form goes by the tree alone: where a whole branch has little importance and
+the same content on three different pages or more.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold a part of a page as a whole.
+_HOLDERS = frozenset("address blockquote center details div dl figure header hgroup ol section table ul".split())
 _NEVER = frozenset(
     "script style head title noscript template iframe object svg canvas math audio video nav footer aside form button select"
     " option textarea input label dialog menu".split()
@@ -65,6 +69,7 @@ _ENDS = {
 }
 _ARTICLE, _CUT, _CUT_ALL = 1, 2, 3
 _NO_BRANCH = -1
+_OUTSIDE = ("", "", 0, _NO_BRANCH, False, _NO_BRANCH)
 
 
 def _words(name: str | None) -> set[str]:
@@ -81,6 +86,8 @@ class Branch:
     texts: list[str] = field(default_factory=list)
     linked: int = 0
     controls: bool = False
+    above: int = _NO_BRANCH
+    only_headings: bool = True
 
     @property
     def formed(self) -> bool:
@@ -88,17 +95,22 @@ class Branch:
 
 
 class PageReader(HTMLParser):
-    """Collects a page's text ``blocks`` as (in article, number of the doubtful branch, text), and its ``branches``."""
+    """Collects a page's text ``blocks`` as (in article, number of the doubtful branch, innermost whole branch, text).
+
+    ``branches`` are the doubtful ones, ``wholes`` those of all elements that hold others.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int, int, bool]] = []  # tag, style, state of what is inside, branch, in a link
-        self.blocks: list[tuple[bool, int, str]] = []
+        self.open: list[tuple[str, str, int, int, bool, int]] = []  # tag, style, state of what is inside, branch, in a link, whole
+        self.blocks: list[tuple[bool, int, int, str]] = []
         self.branches: list[Branch] = []
+        self.wholes: list[Branch] = []
+        self.whole_numbers: dict[tuple[int, str], int] = {}
         self.numbers: dict[tuple[str, bool], int] = {}
         self.parts: list[str] = []
         self.linked = 0
-        self.place: tuple[bool, int] = (False, _NO_BRANCH)
+        self.place: tuple[bool, int, int] = (False, _NO_BRANCH, _NO_BRANCH)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS:
@@ -109,20 +121,24 @@ class PageReader(HTMLParser):
             self._end_nearest({"p"}, {"button", "table", "td", "th", "article", "main", "div", "section"})
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
-        _, _, above, branch, linked = self.open[-1] if self.open else ("", "", 0, _NO_BRANCH, False)
+        _, _, above, branch, linked, whole = self.open[-1] if self.open else _OUTSIDE
         if branch != _NO_BRANCH:
             self.branches[branch].tags.append(tag)
             self.branches[branch].controls |= tag in _CONTROLS
+        if whole != _NO_BRANCH:
+            self.wholes[whole].tags.append(tag)
         if tag in _VOID:
             return
         values = dict(attrs)
         style = f"{tag}.{'.'.join(sorted((values.get('class') or '').split()))}" if values.get("class") else tag
         state, doubtful = self._state(tag, values, above) if attrs or tag in _TELLING else (above, False)
         if state == _ARTICLE != above:
-            branch = _NO_BRANCH
-        self.open.append((tag, style, state, branch, linked or tag == "a"))
+            branch = whole = _NO_BRANCH
+        elif tag in _HOLDERS and state < _CUT:
+            whole = self._whole(whole, style)
+        self.open.append((tag, style, state, branch, linked or tag == "a", whole))
         if doubtful:
-            self.open[-1] = (tag, style, state, self._branch(named=True), linked or tag == "a")
+            self.open[-1] = (tag, style, state, self._branch(named=True), linked or tag == "a", whole)
 
     def _state(self, tag: str, values: dict, above: int) -> tuple[int, bool]:
         """What an element does to the text inside, and whether its names cast doubt on it."""
@@ -162,10 +178,10 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, state, branch, linked = self.open[-1] if self.open else ("", "", 0, _NO_BRANCH, False)
+        _, _, state, branch, linked, whole = self.open[-1] if self.open else _OUTSIDE
         if state < _CUT:
             if not any(p != " " for p in self.parts):
-                self.place = (state == _ARTICLE, branch)
+                self.place = (state == _ARTICLE, branch, whole)
             self.parts.append(data)
             if linked:
                 self.linked += len(data)
@@ -178,21 +194,34 @@ class PageReader(HTMLParser):
             self.branches.append(Branch(node, named))
         return number
 
+    def _whole(self, above: int, style: str) -> int:
+        """The number of the whole branch of a style below another; its elements on a page count together."""
+        number = self.whole_numbers.setdefault((above, style), len(self.wholes))
+        if number == len(self.wholes):
+            path = self.wholes[above].node if above != _NO_BRANCH else "whole:"
+            self.wholes.append(Branch(f"{path}/{style}", False, above=above))
+        return number
+
     def _finish_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            article, branch = self.place
-            if branch == _NO_BRANCH and 2 * self.linked >= len(text) and not (self.open and self.open[-1][0] in _HEADINGS):
+            article, branch, whole = self.place
+            heading = bool(self.open) and self.open[-1][0] in _HEADINGS
+            if branch == _NO_BRANCH and 2 * self.linked >= len(text) and not heading:
                 branch = self._branch(named=False)
             if branch != _NO_BRANCH:
                 self.branches[branch].texts.append(text)
                 self.branches[branch].linked += self.linked
-            self.blocks.append((article, branch, text))
+            self.blocks.append((article, branch, whole, text))
+            while whole != _NO_BRANCH:
+                self.wholes[whole].texts.append(text)
+                self.wholes[whole].only_headings &= heading
+                whole = self.wholes[whole].above
         self.parts, self.linked = [], 0
 
 
-def read_page(html: str | None) -> tuple[list[tuple[int, str]], dict[int, Branch]]:
-    """Branch and text of each block that can be main text, and the branches that only the site can judge.
+def read_page(html: str | None) -> tuple[list[tuple[int, int, str]], dict[int, Branch], list[Branch]]:
+    """Doubtful branch, whole branch and text of each block that can be main text, the branches that only the site can judge, and all whole ones.
 
     Where a page has articles, only their blocks count.
     """
@@ -201,13 +230,13 @@ def read_page(html: str | None) -> tuple[list[tuple[int, str]], dict[int, Branch
     reader.close()
     reader._finish_block()
     blocks = [block for block in reader.blocks if block[0]] or reader.blocks
-    kept = [(branch, text) for _, branch, text in blocks if branch == _NO_BRANCH or not (reader.branches[branch].named and reader.branches[branch].formed)]
-    return kept, {branch: reader.branches[branch] for branch, _ in kept if branch != _NO_BRANCH}
+    kept = [block[1:] for block in blocks if block[1] == _NO_BRANCH or not (reader.branches[block[1]].named and reader.branches[block[1]].formed)]
+    return kept, {branch: reader.branches[branch] for branch, *_ in kept if branch != _NO_BRANCH}, reader.wholes
 
 
 def page_blocks(html: str | None) -> list[str]:
     """The text blocks of a page, judged without its site."""
-    return [text for _, text in read_page(html)[0]]
+    return [text for *_, text in read_page(html)[0]]
 
 
 def unimportant_nodes(branches: DataFrame, importance: float, damping: float = 0.9) -> DataFrame:
@@ -225,7 +254,7 @@ def unimportant_nodes(branches: DataFrame, importance: float, damping: float = 0
         counts = here.groupBy("host", "node", column).agg(F.count("*").alias("n"))
         total = F.sum("n")
         even = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-        return counts.groupBy("host", "node").agg((even / F.log(total)).alias(name), F.count("*").alias(f"{name}_kinds"), total.alias(f"{name}_all"))
+        return counts.groupBy("host", "node").agg(F.try_divide(even, F.log(total)).alias(name), F.count("*").alias(f"{name}_kinds"), total.alias(f"{name}_all"))
 
     both = entropy("layout", "shown").join(entropy("content", "said"), ["host", "node"])
     fade = F.pow(F.lit(damping), F.col("shown_kinds"))
@@ -239,8 +268,32 @@ def digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-_BLOCK_LIST = "array<struct<branch: int, text: string>>"
-_BRANCH_LIST = "array<struct<branch: int, node: string, page: bigint, layout: bigint, content: bigint>>"
+_BLOCK_LIST = "array<struct<branches: array<int>, text: string>>"
+_BRANCH_LIST = "array<struct<branch: int, node: string, whole: boolean, page: bigint, layout: bigint, content: bigint>>"
+
+
+def described(html: str | None) -> tuple[list[dict], list[dict]]:
+    """A page's blocks with the numbers of all branches they are in, and these branches as the style tree takes them.
+
+    For whole branches, pages with the same longest block count as one: they are versions of one text.
+    """
+    found, doubtful, wholes = read_page(html)
+    blocks, used = [], set()
+    for branch, whole, text in found:
+        inside = [branch] if branch != _NO_BRANCH else []
+        while whole != _NO_BRANCH:
+            used.add(whole)
+            inside.append(-2 - whole)
+            whole = wholes[whole].above
+        blocks.append({"branches": inside, "text": text})
+    page = digest("\n".join(text for branch, _, text in found if branch == _NO_BRANCH)) if doubtful else 0
+    version = digest(max((text for *_, text in found), key=len)) if used else 0
+    listed = [(i, b, False, page) for i, b in doubtful.items()]
+    listed += [(-2 - i, wholes[i], True, version) for i in sorted(used) if not wholes[i].only_headings]
+    return blocks, [
+        {"branch": i, "node": b.node, "whole": whole, "page": of, "layout": digest(" ".join(b.tags)), "content": digest("\n".join(b.texts))}
+        for i, b, whole, of in listed
+    ]
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id", importance: float = 0.2) -> DataFrame:
@@ -259,13 +312,9 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", key: st
         for batch in batches:
             blocks, doubts = [], []
             for body in batch.column(3):
-                found, branches = read_page(body.as_py())
-                blocks.append([{"branch": branch, "text": text} for branch, text in found])
-                page = digest("\n".join(text for branch, text in found if branch == _NO_BRANCH)) if branches else 0
-                doubts.append([
-                    {"branch": i, "node": b.node, "page": page, "layout": digest(" ".join(b.tags)), "content": digest("\n".join(b.texts))}
-                    for i, b in branches.items()
-                ])
+                found, branches = described(body.as_py())
+                blocks.append(found)
+                doubts.append(branches)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(blocks, blocks_type), pa.array(doubts, branches_type)],
                 names=["key", "url", "host", "blocks", "doubts"],
@@ -278,8 +327,14 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", key: st
     parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     doubts = parsed.where("host is not null").select("row", "host", F.inline("doubts"))
     dull = beside(stored(unimportant_nodes(doubts, importance), "style-tree"))
-    cut = doubts.join(dull, ["host", "node"]).groupBy("row").agg(F.collect_set("branch").alias("cut"))
-    left = F.expr("transform(filter(blocks, b -> cut is null or not array_contains(cut, b.branch)), b -> b.text)")
+    unlike = doubts.join(dull, ["host", "node"])
+    contents = unlike.where("whole").groupBy("host", "node", "content").agg(F.countDistinct("page").alias("pages"))
+    common = beside(stored(contents.where("pages > 2").drop("pages"), "boilerplate"))
+    gone = unlike.where("not whole").select("row", "branch").union(
+        unlike.where("whole").join(common, ["host", "node", "content"]).select("row", "branch")
+    )
+    cut = gone.groupBy("row").agg(F.collect_set("branch").alias("cut"))
+    left = F.expr("transform(filter(blocks, b -> cut is null or not arrays_overlap(cut, b.branches)), b -> b.text)")
     texts = parsed.join(beside(stored(cut, "cut-branches")), "row", "left").select(
         F.col("key").alias(key), F.col("url").alias(url), F.array_join(left, "\n\n").alias("text")
     )

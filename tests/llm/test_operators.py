@@ -187,6 +187,21 @@ def test_names_and_recurring_headings_cost_no_text(spark):
             assert row.text == "\n\n".join(want) and row.n_chars == len(row.text)
 
 
+def test_boilerplate_without_a_telling_name_goes_by_the_site(spark):
+    # Pages made up for the test.  The last three are versions of one text, and one page has its own words in the box.
+    def page(i):
+        box = "Own words" if i == 0 else "Made with care in our town since 1950"
+        return f"<div class=c1><div class=t><h2>Report</h2></div><p>A long account of what the town council said on the matter number {i}</p><div class=c2>{box}</div></div>"
+
+    versions = [f"<section><p>One text that a site serves under several addresses</p></section><p>Read {i}" for i in range(3)]
+    rows = [(i, f"http://news.example/{i}", page(i)) for i in range(12)]
+    rows += [(100 + i, f"http://copy.example/{i}", html) for i, html in enumerate(versions)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Report\n\nA long account of what the town council said on the matter number 0\n\nOwn words"
+    assert all(got[i] == f"Report\n\nA long account of what the town council said on the matter number {i}" for i in range(1, 12))
+    assert all(got[100 + i] == f"One text that a site serves under several addresses\n\nRead {i}" for i in range(3))
+
+
 def test_lexicon_matches_misspellings():
     matcher = toxicity.LexiconMatcher((toxicity.Term("grumbler", False), toxicity.Term("snark", True)))
     assert [matcher[w] for w in ("grumbler,", "grumbl3r", "grumblr", "snarkily", "grumpy")] == [1, 2, 2, 1, 0]
