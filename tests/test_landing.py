@@ -114,6 +114,14 @@ def test_lines_quarantine_and_refine(spark):
     assert (ok["dt"], ok["humidity"], ok["clouds"]) == (5, 60, None)
 
 
+def test_dedupe_sorts_no_row_before_rows_are_dealt_by_key(spark, scratch):
+    # The reading task would hold a whole packed file in memory for the sort.
+    spark.createDataFrame([], OBSERVATION_SCHEMA).write.parquet(f"{scratch}/readings")
+    out = N.dedupe_observations(spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{scratch}/readings"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_dedupe_keeps_one_per_key_nulls_last(spark):
     rows = [
         (10, None, 1.0, 1.0, 1, 1.0, 1, "s"),
