@@ -7,6 +7,9 @@ table rather than recomputing the plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,22 @@ def clean(observations: DataFrame) -> DataFrame:
     return dedupe(drop_incomplete(observations), ("site", "dt"), SURVIVOR_ORDER)
 
 
+@contextmanager
+def many_files_a_task(spark: SparkSession) -> Iterator[None]:
+    """While it is open, Spark reads hundreds of small files in one task.
+
+    Spark counts each file as 4 MB more than it holds, so a history of small
+    copies would take a task, and a refined table a file, for every few of them.
+    """
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(cost, before)
+
+
 def refine_history(
     spark: SparkSession, history_root: str, refined_path: str, quality: bool = False
 ) -> DataFrame:
@@ -42,7 +61,8 @@ def refine_history(
     observations = refine(read_history_lines(spark, history_root))
     if quality:
         observations = clean(observations)
-    sink_parquet(observations.select(*OBSERVATION_COLUMNS), refined_path)
+    with many_files_a_task(spark):
+        sink_parquet(observations.select(*OBSERVATION_COLUMNS), refined_path)
     return scan_parquet(spark, refined_path, OBSERVATION_SCHEMA)
 
 

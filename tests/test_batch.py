@@ -127,3 +127,18 @@ def test_command_line_refresh(spark, lake, scratch):
                                  f"{scratch}/csv"])
     run(args, spark)
     assert spark.read.parquet(f"{scratch}/gold").count() == spark.read.parquet(f"{scratch}/refined").count()
+
+
+def test_small_history_files_do_not_each_give_a_refined_file(spark, scratch):
+    lines = spark.range(60).selectExpr("'{}' AS value", "concat('f', id) AS archive_name", "'south' AS site")
+    lines.repartition(1).write.partitionBy("site", "archive_name").text(f"{scratch}/history")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        refined = batch.refine_history(spark, f"{scratch}/history", f"{scratch}/refined")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    assert refined.count() == 60
+    assert len(refined.inputFiles()) < 15
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
