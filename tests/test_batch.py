@@ -142,3 +142,11 @@ def test_small_history_files_do_not_each_give_a_refined_file(spark, scratch):
     assert refined.count() == 60
     assert len(refined.inputFiles()) < 15
     assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
+def test_small_history_files_are_cleaned_across_files(spark, scratch):
+    body = '{"_airbyte_data":{"dt":7}}'  # made up for the test
+    lines = spark.range(60).selectExpr(f"'{body}' AS value", "concat('f', id) AS archive_name", "'south' AS site")
+    lines.repartition(1).write.partitionBy("site", "archive_name").text(f"{scratch}/history")
+    refined = batch.refine_history(spark, f"{scratch}/history", f"{scratch}/refined", quality=True)
+    assert [(r.site, r.dt) for r in refined.collect()] == [("south", 7)]
